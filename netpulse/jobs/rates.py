@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from netpulse.operators import anomalies, evaluation, features, scaling, series, stats
 from netpulse.sources.tables import RATE_COLUMNS, read_rate_samples
+from netpulse.session import run_dir
 from netpulse.spec import RATE_SPEC
 
 SPEC = RATE_SPEC
@@ -705,3 +706,72 @@ k AS (SELECT *, row_number() OVER (PARTITION BY dataset, sp ORDER BY i) - 1 AS k
 SELECT dataset, i::BIGINT AS r,
   CASE WHEN sp = 'test' THEN 'test' WHEN k < floor(0.9::DOUBLE * m) THEN 'train' ELSE 'val' END AS split
 FROM k"""
+
+
+# ---------------------------------------------------------------- preprocessing
+
+
+def preprocess_default(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every rate dataset through the default preset, written per dataset.
+
+    The processed table is written partitioned by dataset below ``out_dir``
+    (default: a new run folder), overwriting, with a ``report`` table of rows
+    in and rows out per dataset beside it; the processed rows are read back.
+    """
+    from netpulse.plans.preprocess import preprocess_default as preset
+    from netpulse.sources.rate_files import write_processed
+
+    raw = rates(spark, data_dir)
+    processed = preset(raw, SPEC)
+    return write_processed(spark, raw, processed, SPEC, out_dir or run_dir(spark, "preprocess_default"))
+
+
+def preprocess_sql(source: str, keys: Sequence[str], tie: str, lags: Sequence[int] = features.DEFAULT_LAGS) -> str:
+    """DuckDB form of the default preset over a CTE ``src`` that already has
+    NaN as NULL, with ``keys``, ``tie`` and the F1 columns."""
+    part = ", ".join(keys)
+    order = f'"timestamp" ASC NULLS LAST, {tie}'
+    v = "total_bytes_per_sec"
+    lag_cols = ", ".join(f"lag({v}, {k}) OVER w AS {v}_lag{k}" for k in lags)
+    lag_ok = " AND ".join(f"{v}_lag{k} IS NOT NULL" for k in lags)
+    base_cols = ["timestamp", *RATE_COLUMNS, "errors", "drops"]
+    feat_cols = [
+        ("hour", "0::INT"), ("day_of_week", "0::INT"), ("minute", "0::INT"), ("hour_sin", "0.0"), ("hour_cos", "0.0"),
+        ("day_sin", "0.0"), ("day_cos", "0.0"), (f"{v}_ma10", "0.0"), (f"{v}_std10", "0.0"), (f"{v}_diff", "0.0"),
+        *[(f"{v}_lag{k}", "0.0") for k in lags], ("z_score", "0.0"), ("is_anomaly", "false"),
+    ]
+    zeros = {"timestamp": None, "errors": "0::BIGINT", "drops": "0::BIGINT", **{c: "0.0" for c in RATE_COLUMNS}}
+    zeros.update(dict(feat_cols))
+    run = f"(PARTITION BY {part} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    whole = f"(PARTITION BY {part} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
+    def fill(c: str) -> str:
+        parts = [f'"{c}"', f'last("{c}" IGNORE NULLS) OVER {run}', f'first("{c}" IGNORE NULLS) OVER {whole}']
+        if zeros[c] is not None:
+            parts.append(zeros[c])
+        return f'coalesce({", ".join(parts)}) AS "{c}"'
+
+    all_cols = base_cols + [c for c, _ in feat_cols]
+    return f"""{source},
+f AS (
+  SELECT *, hour("timestamp")::INT AS hour, (isodow("timestamp") - 1)::INT AS day_of_week, minute("timestamp")::INT AS minute,
+    sin(2 * pi() * hour("timestamp") / 24.0) AS hour_sin, cos(2 * pi() * hour("timestamp") / 24.0) AS hour_cos,
+    sin(2 * pi() * (isodow("timestamp") - 1) / 7.0) AS day_sin, cos(2 * pi() * (isodow("timestamp") - 1) / 7.0) AS day_cos,
+    avg({v}) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS {v}_ma10,
+    coalesce(stddev_samp({v}) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW), 0.0) AS {v}_std10,
+    coalesce({v} - lag({v}) OVER w, 0.0) AS {v}_diff,
+    {lag_cols}
+  FROM src WINDOW w AS (PARTITION BY {part} ORDER BY {order})
+),
+k AS (SELECT * FROM f WHERE {lag_ok}),
+ks AS (SELECT {part}, avg({v}) AS m, stddev_samp({v}) AS sd, min({v}) AS lo, max({v}) AS hi, count({v}) AS c
+       FROM k GROUP BY {part}),
+kz AS (
+  SELECT k.*, CASE WHEN ks.c >= 2 AND ks.lo < ks.hi THEN ({v} - ks.m) / ks.sd END AS z_score
+  FROM k JOIN ks USING ({part})
+),
+kza AS (SELECT *, coalesce(abs(z_score) > 3, false) AS is_anomaly FROM kz)
+SELECT {part}, {tie}, {", ".join(fill(c) for c in all_cols)} FROM kza"""
+
+
+PREPROCESS_DEFAULT_SQL = preprocess_sql(RATES_CTE + ",\nsrc AS (SELECT * FROM r)", ["dataset"], "line_no")

@@ -775,3 +775,85 @@ SELECT {part}, {tie}, {", ".join(fill(c) for c in all_cols)} FROM kza"""
 
 
 PREPROCESS_DEFAULT_SQL = preprocess_sql(RATES_CTE + ",\nsrc AS (SELECT * FROM r)", ["dataset"], "line_no")
+
+
+# ---------------------------------------------------------------- ingest, features, reports
+
+
+def rate_dataset_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Uploaded rate datasets read with a fixed schema, NaN as NULL, stored as the raw table.
+
+    Writes ``<out_dir>/table`` (Parquet, partitioned by dataset, overwriting)
+    and ``<out_dir>/csv`` (one CSV folder per dataset, header, microsecond
+    times); returns the table read back.
+    """
+    import os
+
+    from netpulse.sources.rate_files import write_csv
+    from netpulse.sources.tables import RATE_SAMPLE_SCHEMA
+
+    raw = rates(spark, data_dir)
+    root = out_dir or run_dir(spark, "rate_dataset_ingest")
+    raw.write.mode("overwrite").partitionBy("dataset").parquet(os.path.join(root, "table"))
+    write_csv(raw.select(*[c for c in raw.columns if c != "dataset"], "dataset"), os.path.join(root, "csv"), ["dataset"])
+    back = spark.read.schema(RATE_SAMPLE_SCHEMA).parquet(os.path.join(root, "table"))
+    return back.select(*RATE_SAMPLE_SCHEMA.fieldNames())
+
+
+RATE_DATASET_INGEST_SQL = RATES_CTE + """
+SELECT dataset, line_no, "timestamp", bytes_sent_per_sec, bytes_recv_per_sec, packets_sent_per_sec,
+  packets_recv_per_sec, total_bytes_per_sec, errors, drops FROM r"""
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's input columns chosen from the processed table's schema, in table order."""
+    from netpulse.operators.modeling import select_features as choose
+    from netpulse.plans.preprocess import preprocess_default as preset
+
+    processed = preset(rates(spark, data_dir), SPEC)
+    names = choose(processed.schema, SPEC)
+    return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
+
+
+MODEL_FEATURES = [
+    "packets_sent_per_sec",
+    "packets_recv_per_sec",
+    "hour",
+    "day_of_week",
+    "minute",
+    "hour_sin",
+    "hour_cos",
+    "day_sin",
+    "day_cos",
+    "total_bytes_per_sec_lag1",
+    "total_bytes_per_sec_lag5",
+    "total_bytes_per_sec_lag60",
+    "total_bytes_per_sec_lag1440",
+]
+
+
+def align_features(spark: SparkSession, data_dir: str, feature_cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
+    """The processed table's columns in a model's feature order; missing ones raise."""
+    from netpulse.operators.modeling import align_features as align
+    from netpulse.plans.preprocess import preprocess_default as preset
+
+    return align(preset(rates(spark, data_dir), SPEC), list(feature_cols), KEYS)
+
+
+ALIGN_FEATURES_SQL = "SELECT dataset, line_no, " + ", ".join(MODEL_FEATURES) + " FROM (" + PREPROCESS_DEFAULT_SQL + ")"
+
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard report of every processed dataset."""
+    from netpulse.plans.preprocess import preprocess_default as preset
+    from netpulse.plans.report import analysis_report as report
+
+    return report(preset(rates(spark, data_dir), SPEC), SPEC)
+
+
+def traffic_report_cli(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text report of every dataset, with z-score anomalies over the raw rates."""
+    from netpulse.plans.report import traffic_report
+
+    scored = anomalies.zscore_anomalies(rates(spark, data_dir), SPEC)
+    return traffic_report(scored, SPEC)

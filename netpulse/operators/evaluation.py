@@ -105,3 +105,34 @@ def future_timestamps(df: DataFrame, spec: SeriesSpec, steps: int = 24) -> DataF
 def minute_steps(start: Column, t: Column) -> Column:
     """Fallback forecast times: one-minute steps from ``start``."""
     return add_micros(start, t.cast("long") * F.lit(60_000_000))
+
+
+def history_with_forecast(
+    history: DataFrame, forecast: DataFrame, keys: Sequence[str], bands: DataFrame | None = None
+) -> DataFrame:
+    """History and forecast on one time axis, labelled by ``kind``.
+
+    ``history`` has keys, ``seq``, ``timestamp`` and ``value``; ``forecast``
+    has keys, ``t``, ``timestamp`` and ``value``; optional ``bands`` (keys,
+    ``t``, ``lower_bound``, ``upper_bound``) fill ``lower`` and ``upper`` of the
+    forecast rows. History rows never carry a band.
+    """
+    keys = list(keys)
+    h = history.select(*keys, F.lit("history").alias("kind"), F.col("seq").cast("long").alias("seq"), "timestamp", "value")
+    f = forecast.select(*keys, F.lit("forecast").alias("kind"), F.col("t").cast("long").alias("seq"), "timestamp", "value")
+    if bands is not None:
+        b = bands.select(*keys, F.col("t").cast("long").alias("seq"), F.col("lower_bound").alias("lower"), F.col("upper_bound").alias("upper"))
+        f = f.join(b, keys + ["seq"], "left")
+    else:
+        f = f.select("*", F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
+    h = h.select("*", F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))
+    return h.unionByName(f)
+
+
+def minmax_inverse(scaled_values: DataFrame, scaler: DataFrame, keys: Sequence[str], value: str = "scaled") -> DataFrame:
+    """Scaled values mapped back with a stored scaler (``keys``, ``min``, ``max``); range 1 when equal."""
+    from netpulse.operators.scaling import unscaled
+    from netpulse.operators.series import attach
+
+    out = attach(scaled_values, scaler.select(*keys, F.col("min").alias("_lo"), F.col("max").alias("_hi")), keys)
+    return out.withColumn("restored", unscaled(F.col(value), F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")

@@ -34,7 +34,9 @@ def attach(df: DataFrame, small: DataFrame, keys, how: str = "left") -> DataFram
     """
     keys = list(keys)
     if not keys:
-        return df.crossJoin(F.broadcast(small))
+        # A single series: join the one statistics row on a constant key.
+        one = df.withColumn("_series", F.lit(0))
+        return attach(one, small.withColumn("_series", F.lit(0)), ["_series"], how).drop("_series")
     small = small.persist()
     if small.count() <= BROADCAST_MAX_ROWS:
         small = F.broadcast(small)

@@ -72,17 +72,15 @@ def zscore(v: Column, mean: Column, std: Column, lo: Column, hi: Column, n: Colu
 def pearson(a: str | Column, b: str | Column) -> Column:
     """Pearson r over the rows where both sides are non-null.
 
-    ``corr`` raises on a constant column under ANSI mode; the regression
-    sums give the same value and a NULL there.
+    ``corr`` raises on a constant column under ANSI mode. The regression sums
+    give the same value; their centred sums of squares are exactly zero when a
+    side is constant over those rows (the running mean never moves), which is
+    where r is NULL.
     """
     a, b = col_of(a), col_of(b)
     sxx, syy, sxy = F.regr_sxx(b, a), F.regr_syy(b, a), F.regr_sxy(b, a)
-    both = a.isNotNull() & b.isNotNull()
-    const = (F.min(F.when(both, a)) == F.max(F.when(both, a))) | (
-        F.min(F.when(both, b)) == F.max(F.when(both, b))
-    )
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((F.regr_count(b, a) >= 2) & ~const, r)
+    return F.when((F.regr_count(b, a) >= 2) & (sxx > 0) & (syy > 0), r)
 
 
 def zero_of(data_type) -> Column | None:

@@ -848,12 +848,16 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from netpulse.plans.preprocess import preprocess_default as preset
     from netpulse.plans.report import analysis_report as report
 
-    return report(preset(rates(spark, data_dir), SPEC), SPEC)
+    from netpulse.session import cut_lineage
+
+    return report(cut_lineage(preset(rates(spark, data_dir), SPEC)), SPEC)
 
 
 def traffic_report_cli(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of every dataset, with z-score anomalies over the raw rates."""
     from netpulse.plans.report import traffic_report
 
-    scored = anomalies.zscore_anomalies(rates(spark, data_dir), SPEC)
+    from netpulse.session import cut_lineage
+
+    scored = cut_lineage(anomalies.zscore_anomalies(rates(spark, data_dir), SPEC))
     return traffic_report(scored, SPEC)

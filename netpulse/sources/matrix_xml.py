@@ -84,8 +84,22 @@ def cell_value(text: Column) -> Column:
     return F.when(~F.isnan(num) & (F.abs(num) < F.lit(float("inf"))), num)
 
 
+def spread_for_parsing(files: DataFrame) -> DataFrame:
+    """Spread files over all cores before parsing when the scan yields fewer tasks.
+
+    A small files table can be a single Parquet split, which would parse every
+    document in one task; a large one already has enough splits and is left
+    as it is, without a shuffle.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores, "file_path" if "file_path" in files.columns else "file_name")
+    return files
+
+
 def matrix_cells(files: DataFrame) -> DataFrame:
     """One row per ``dst`` element of every file: src_id, dst_id, kbps, file time."""
+    files = spread_for_parsing(files)
     cells = files.select(
         "network", "file_name", name_timestamp("file_name").alias("timestamp"), F.explode(xml_cells("content")).alias("c")
     )
@@ -106,6 +120,7 @@ def with_totals(files: DataFrame, *keep: str) -> DataFrame:
     The per-file sum runs over the cell array inside the row, so no shuffle is
     needed.
     """
+    files = spread_for_parsing(files)
     kbps = F.transform(xml_cells("content"), lambda c: cell_value(c["text"]))
     good = files.select(*keep, F.filter(kbps, lambda x: x.isNotNull()).alias("_g"))
     out = good.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.operators import anomalies, counters, stats
-from netpulse.plans.preprocess import preprocess_default
+from netpulse.plans.preprocess import choose_blocks, preprocess_default
 from netpulse.session import run_dir
 from netpulse.sources.tables import read_counter_snapshots
 from netpulse.spec import COUNTER_SPEC
@@ -150,7 +150,9 @@ def interface_rate_series(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     rates = _rates(spark, data_dir)
     rates = rates.select(*INTERFACE_SERIES_COLUMNS, *[c for c in rates.columns if c not in INTERFACE_SERIES_COLUMNS])
-    processed = preprocess_default(rates, SPEC)
+    # Series length from the raw snapshots: one cheap count instead of a pass over the rates.
+    blocks = choose_blocks(read_counter_snapshots(spark, data_dir), SPEC)
+    processed = preprocess_default(rates, SPEC, blocks=blocks)
     path = out_dir or run_dir(spark, "interface_rate_series")
     processed.write.mode("overwrite").partitionBy("host").parquet(path)
     back = spark.read.schema(processed.schema).parquet(path)

@@ -718,11 +718,12 @@ def preprocess_default(spark: SparkSession, data_dir: str, out_dir: str | None =
     (default: a new run folder), overwriting, with a ``report`` table of rows
     in and rows out per dataset beside it; the processed rows are read back.
     """
+    from netpulse.plans.preprocess import choose_blocks
     from netpulse.plans.preprocess import preprocess_default as preset
     from netpulse.sources.rate_files import write_processed
 
     raw = rates(spark, data_dir)
-    processed = preset(raw, SPEC)
+    processed = preset(raw, SPEC, blocks=choose_blocks(raw, SPEC))
     return write_processed(spark, raw, processed, SPEC, out_dir or run_dir(spark, "preprocess_default"))
 
 

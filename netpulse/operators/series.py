@@ -28,16 +28,19 @@ BROADCAST_MAX_ROWS = 200_000
 def attach(df: DataFrame, small: DataFrame, keys, how: str = "left") -> DataFrame:
     """Join a per-series table onto the rows of its series.
 
-    The small side is persisted and counted first; it is broadcast only when
-    the count proves it small, so the large side is then streamed without a
-    shuffle. Otherwise both sides are shuffled on the keys.
+    The small side is materialised once in the checkpoint folder and counted;
+    it is broadcast only when the count proves it small, so the large side is
+    then streamed without a shuffle. Otherwise both sides are shuffled on the
+    keys.
     """
+    from netpulse.session import cut_lineage
+
     keys = list(keys)
     if not keys:
         # A single series: join the one statistics row on a constant key.
         one = df.withColumn("_series", F.lit(0))
         return attach(one, small.withColumn("_series", F.lit(0)), ["_series"], how).drop("_series")
-    small = small.persist()
+    small = cut_lineage(small)
     if small.count() <= BROADCAST_MAX_ROWS:
         small = F.broadcast(small)
     return df.join(small, on=keys, how=how)

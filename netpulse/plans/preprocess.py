@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netpulse.operators.anomalies import zscore_in_series
+from netpulse.operators import blocked
+from netpulse.operators.anomalies import zscore_anomalies, zscore_in_series
 from netpulse.operators.features import (
     BACKBONE_LAGS,
     DEFAULT_LAGS,
@@ -35,6 +36,20 @@ class MissingColumnError(ValueError):
     """A step needs a column the input does not have."""
 
 
+# Above this many rows in one series, presets switch to the blocked plan.
+SERIES_ROWS_LIMIT = 2_000_000
+
+
+def choose_blocks(df: DataFrame, spec: SeriesSpec, limit: int = SERIES_ROWS_LIMIT) -> blocked.BlockPlan | None:
+    """The blocked plan when the longest series exceeds ``limit`` rows, else None.
+
+    One grouped count over the key columns only (partial aggregation, a
+    single number reaches the driver).
+    """
+    biggest = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
+    return blocked.BlockPlan() if biggest is not None and biggest > limit else None
+
+
 def preprocess_default(
     df: DataFrame,
     spec: SeriesSpec,
@@ -43,12 +58,16 @@ def preprocess_default(
     lags: Sequence[int] = DEFAULT_LAGS,
     window_size: int = 10,
     threshold: float = 3.0,
+    blocks: blocked.BlockPlan | None = None,
 ) -> DataFrame:
     """Calendar, cyclical, rolling, lag and anomaly features, then filling.
 
     With the default lags a series needs more than 1,440 rows to keep any.
-    Steps whose column is missing are skipped.
+    Steps whose column is missing are skipped. With ``blocks`` a long series
+    is processed in blocks over many tasks (same result).
     """
+    if blocks is not None:
+        return _preprocess_default_blocked(df, spec, blocks, add_features, detect_anomaly, lags, window_size, threshold)
     out = df
     if add_features:
         out = calendar_features(out, spec)
@@ -88,3 +107,29 @@ def preprocess_backbone(
     out = drop_lag_warmup(out)
     out = zscore_in_series(out, spec, threshold)
     return fill_missing(out, spec)
+
+
+def _preprocess_default_blocked(
+    df: DataFrame,
+    spec: SeriesSpec,
+    plan: blocked.BlockPlan,
+    add_features: bool,
+    detect_anomaly: bool,
+    lags: Sequence[int],
+    window_size: int,
+    threshold: float,
+) -> DataFrame:
+    """The default preset with positions, look-backs and fills computed in blocks."""
+    v = spec.value_col
+    out = blocked.positions(df, spec, plan, "_i", None)
+    if add_features:
+        out = calendar_features(out, spec)
+        out = cyclical_features(out, spec)
+        if v in out.columns:
+            out = blocked.lookback_features(out, spec, plan, lags, window_size, "_i")
+        out = drop_lag_warmup(out)
+    if detect_anomaly:
+        out = zscore_anomalies(out, spec, threshold)
+    keep = set(spec.keys) | set(spec.tie_cols) | {"_i", "_g"}
+    out = blocked.fill_missing(out, spec, plan, [c for c in out.columns if c not in keep], "_i")
+    return out.select(*[c for c in out.columns if c not in ("_i", "_g")])

@@ -194,3 +194,34 @@ def test_keys_can_be_empty_for_a_single_series(spark):
     spec = SeriesSpec(keys=())
     out = anomalies.zscore_anomalies(df, spec).orderBy("line_no").collect()
     assert len(out) == 4 and out[0].z_score is not None
+
+
+def test_rate_csv_export_round_trips(spark, odd):
+    import os
+    import tempfile
+
+    from netpulse.jobs.rates import rate_dataset_ingest
+    from netpulse.sources.rate_files import read_rate_csv
+    from helpers import assert_same
+
+    out = tempfile.mkdtemp(prefix="netpulse-ingest-")
+    table = rate_dataset_ingest(spark, odd, out_dir=out)
+    back = read_rate_csv(spark, os.path.join(out, "csv"))
+    assert_same(back.orderBy("dataset", "line_no").toPandas(), table.orderBy("dataset", "line_no").toPandas(), tol=0.0)
+
+
+def test_uploaded_csv_gets_file_name_and_line_numbers(spark):
+    import os
+    import tempfile
+
+    from netpulse.sources.rate_files import read_rate_csv
+
+    folder = tempfile.mkdtemp(prefix="netpulse-upload-")
+    with open(os.path.join(folder, "traffic_test_20240304_000000.csv"), "w") as f:
+        f.write("timestamp,bytes_sent_per_sec,bytes_recv_per_sec,packets_sent_per_sec,packets_recv_per_sec,total_bytes_per_sec,errors,drops\n")
+        f.write("2024-03-04 00:00:01.000001,1.0,2.0,0.5,0.5,3.0,0,0\n")
+        f.write("2024-03-04 00:00:00.500000,NaN,2.0,0.5,0.5,NaN,1,0\n")
+    rows = read_rate_csv(spark, folder).orderBy("line_no").collect()
+    assert [r.line_no for r in rows] == [1, 2]
+    assert rows[0].dataset == "traffic_test_20240304_000000.csv"
+    assert rows[0].timestamp.microsecond == 1 and rows[1].total_bytes_per_sec is None

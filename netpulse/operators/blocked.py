@@ -73,13 +73,18 @@ def _group(plan: BlockPlan, i: str = "i"):
 
 def with_halo(df: DataFrame, spec: SeriesSpec, plan: BlockPlan, h: int, i: str = "i") -> DataFrame:
     """Rows tagged with their group ``_g``, plus copies (``_halo``) of each group's
-    last ``h`` rows in the next group."""
+    last ``h`` rows in the next group.
+
+    The copies come from one ``explode`` over each row's target groups, so the
+    input is read once.
+    """
     if h > plan.group_rows:
         raise ValueError("group_rows must be at least the longest look-back")
-    own = df.withColumn("_g", _group(plan, i)).withColumn("_halo", F.lit(False))
-    pos = F.col(i) % F.lit(int(plan.group_rows))
-    copies = own.filter(pos >= int(plan.group_rows) - h).withColumn("_g", F.col("_g") + 1).withColumn("_halo", F.lit(True))
-    return own.unionByName(copies) if h > 0 else own
+    g = _group(plan, i)
+    tail = (F.col(i) % F.lit(int(plan.group_rows))) >= F.lit(int(plan.group_rows) - h)
+    targets = F.when(tail & F.lit(h > 0), F.array(g, g + 1)).otherwise(F.array(g))
+    out = df.withColumn("_own", g).withColumn("_g", F.explode(targets))
+    return out.withColumn("_halo", F.col("_g") != F.col("_own")).drop("_own")
 
 
 def lookback_features(

@@ -20,6 +20,7 @@ from netpulse.operators import evaluation, modeling, series
 from netpulse.operators.sequences import split_label
 from netpulse.plans.preprocess import preprocess_default
 from netpulse.session import run_dir
+from netpulse.sources.model_store import load_models, save_models
 from netpulse.sources.forecast_files import read_forecast_csv, with_fallback_times, write_forecast_csv
 from netpulse.sources.tables import read_rate_samples
 from netpulse.spec import RATE_SPEC
@@ -44,6 +45,10 @@ class ModelRun:
     def models(self) -> str:
         return os.path.join(self.root, "models")
 
+    @property
+    def metrics(self) -> str:
+        return os.path.join(self.root, "metrics")
+
     @property
     def scalers(self) -> str:
         return os.path.join(self.root, "scalers")
@@ -92,7 +97,7 @@ def model_run(
             for c in models.columns if c != "dataset"
         ],
     )
-    models.write.mode("overwrite").parquet(run.models)
+    save_models(models, run.root)
     _RUNS[key] = run
     return run
 
@@ -187,9 +192,8 @@ def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | No
     models = spark.read.parquet(run.models)
     scored = modeling.score_test_windows(prepared, models, SPEC)
     metrics = evaluation.regression_metrics(scored, ["dataset"])
-    metrics_path = os.path.join(run.root, "metrics")
-    models.select("dataset", "model_name").join(metrics, "dataset", "left").write.mode("overwrite").parquet(metrics_path)
-    stored = spark.read.parquet(metrics_path)
+    models.select("dataset", "model_name").join(metrics, "dataset", "left").write.mode("overwrite").parquet(run.metrics)
+    stored = spark.read.parquet(run.metrics)
     out = models.select("dataset", "model_name", "status", "n_train", "n_val", "epochs_run", "feature_cols").join(
         stored.drop("model_name"), "dataset", "left"
     )
@@ -200,13 +204,15 @@ def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model table loaded back: settings, scalers and training summary per dataset."""
+    """The stored model table loaded back: settings, scalers and training summary per dataset,
+    with test metrics when they were stored."""
     run = model_run(spark, data_dir)
-    models = spark.read.parquet(run.models)
+    models = load_models(spark, run.root)
+    metrics = [c for c in ("mse", "rmse", "mae", "r2") if c in models.columns]
     return models.select(
         "dataset", "model_name", "model_type", "status", "seed", "sequence_length", "units", "dropout",
         "n_weights", F.size("weights").alias("stored_weights"), "feature_cols", "feature_min", "feature_max",
-        "target_min", "target_max", "target_transform", "epochs_run", "best_val_loss",
+        "target_min", "target_max", "target_transform", "epochs_run", "best_val_loss", *metrics,
     )
 
 

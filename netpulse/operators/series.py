@@ -111,12 +111,3 @@ def last_value(spec: SeriesSpec, v: str) -> Column:
     )
     return F.max_by(F.col(v), F.when(F.col(v).isNotNull(), order))
 
-
-def first_by_order(spec: SeriesSpec, value: Column, cond: Column) -> Column:
-    """Aggregate: ``value`` of the first row in time order where ``cond`` holds."""
-    order = F.struct(
-        F.col(spec.time_col).isNull().alias("_tn"),
-        F.col(spec.time_col).alias("_t"),
-        *[F.col(c).alias(f"_k{j}") for j, c in enumerate(spec.tie_cols)],
-    )
-    return F.min_by(value, F.when(cond, order))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from netpulse.functions import BYTES_PER_MB, WEEKDAY_LABELS, micros_between, pearson, weekday_monday0
 from netpulse.operators.scaling import APPROX_ACCURACY
-from netpulse.operators.series import attach, clamp, first_by_order
+from netpulse.operators.series import attach, clamp
 from netpulse.spec import SeriesSpec
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.functions import BYTES_PER_MB
 from netpulse.operators import series as ser
 from netpulse.operators import stats
 from netpulse.sources.tables import RATE_COLUMNS
@@ -27,10 +26,6 @@ def _join_all(base: DataFrame, parts: list[DataFrame], keys) -> DataFrame:
     return out
 
 
-def _sorted_list(order: str, *fields: Column) -> Column:
-    return F.array_sort(F.collect_list(F.struct(F.col(order).alias("_o"), *fields))).alias("_l")
-
-
 def analysis_report(
     df: DataFrame,
     spec: SeriesSpec,
@@ -172,6 +167,3 @@ def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomal
         lines.append(F.concat(F.lit("anomalies: "), F.col("anomaly_count").cast("string"), F.lit(" ("), _fmt(F.col("anomaly_percent")), F.lit("%)")))
     return out.withColumn("report", F.concat_ws("\n", *lines))
 
-
-def bytes_to_mb(c: Column) -> Column:
-    return c / F.lit(float(BYTES_PER_MB))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from helpers import assert_same
 from netpulse.operators import blocked, features, series

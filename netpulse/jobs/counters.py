@@ -15,7 +15,9 @@ SPEC = COUNTER_SPEC
 
 
 def _rates(spark: SparkSession, data_dir: str, reset_safe: bool = False) -> DataFrame:
-    return counters.counter_rates(read_counter_snapshots(spark, data_dir), SPEC, reset_safe=reset_safe)
+    """Rates of every interface; a series above the size limit is processed in blocks."""
+    snaps = read_counter_snapshots(spark, data_dir)
+    return counters.counter_rates(snaps, SPEC, reset_safe=reset_safe, blocks=choose_blocks(snaps, SPEC))
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,15 @@ def test_halo_needs_groups_as_long_as_the_lookback(spark, odd):
     df = series.with_position(read_rate_samples(spark, odd), RATE_SPEC)
     with pytest.raises(ValueError):
         blocked.with_halo(df, RATE_SPEC, blocked.BlockPlan(group_rows=100), 1440)
+
+
+def test_blocked_counter_rates_equal_the_plain_ones(spark, odd):
+    from netpulse.operators.counters import counter_rates
+    from netpulse.sources.tables import read_counter_snapshots
+    from netpulse.spec import COUNTER_SPEC
+
+    snaps = read_counter_snapshots(spark, odd)
+    plain = counter_rates(snaps, COUNTER_SPEC)
+    got = counter_rates(snaps, COUNTER_SPEC, blocks=blocked.BlockPlan(block_seconds=300, group_rows=50))
+    assert got.columns == plain.columns
+    assert_same(_sorted(got, "poll_id"), _sorted(plain, "poll_id"), tol=1e-12)

@@ -161,6 +161,18 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = DEFAULT_
     return out.select("dataset", "t", "timestamp", F.col("value").alias("predicted_traffic"))
 
 
+def forecast_with_lag_feedback(spark: SparkSession, data_dir: str, steps: int = DEFAULT_STEPS) -> DataFrame:
+    """Each dataset's next ``steps`` values, each prediction fed back as the newest
+    lag of the target, with the calendar features moved on by the median step."""
+    run = model_run(spark, data_dir)
+    prepared = spark.read.parquet(run.prepared)
+    models = spark.read.parquet(run.models)
+    paths = modeling.forecast_paths(prepared, models, SPEC, steps=steps, feedback="lags")
+    times = _forecast_times(prepared, steps)
+    out = paths.join(times, ["dataset", "t"], "left")
+    return out.select("dataset", "t", "timestamp", F.col("value").alias("predicted_traffic"))
+
+
 def mc_forecast(
     spark: SparkSession,
     data_dir: str,

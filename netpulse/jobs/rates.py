@@ -357,14 +357,14 @@ def minmax_scale(spark: SparkSession, data_dir: str, test_size: float = 0.2, sca
     """Each rate column scaled to its training rows' range, per dataset.
 
     The fitted scaler table ``(dataset, position, column, min, max)`` is
-    written to ``scaler_path`` when one is given.
+    stored at ``scaler_path`` (default: a new run folder) and the scaling
+    reads it back, as inference on new rows would.
     """
     df = series.chrono_split(rates(spark, data_dir), SPEC, test_size)
     scaler = scaling.minmax_fit(df, SPEC.keys, MINMAX_COLUMNS, F.col("split") == "train")
-    if scaler_path:
-        scaler.write.mode("overwrite").parquet(scaler_path)
-        scaler = spark.read.parquet(scaler_path)
-    return scaling.minmax_scale_long(df, SPEC, MINMAX_COLUMNS, scaler)
+    path = scaler_path or run_dir(spark, "minmax_scaler")
+    scaler.write.mode("overwrite").parquet(path)
+    return scaling.minmax_scale_long(df, SPEC, MINMAX_COLUMNS, spark.read.parquet(path))
 
 
 def _long_rates_sql(value_expr: str, stats_cte: str) -> str:

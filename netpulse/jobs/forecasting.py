@@ -62,6 +62,31 @@ def processed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocess_default(read_rate_samples(spark, data_dir), SPEC)
 
 
+_PREPARED: dict[tuple, ModelRun] = {}
+
+
+def prepared_run(
+    spark: SparkSession,
+    data_dir: str,
+    test_size: float = 0.2,
+    out_dir: str | None = None,
+) -> ModelRun:
+    """Preprocess, choose features, split and scale once per session: writes
+    ``prepared`` (scaled 2-D model rows) and ``scalers`` below ``out_dir``."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), test_size)
+    if out_dir is None and key in _PREPARED:
+        return _PREPARED[key]
+    processed = processed_rates(spark, data_dir)
+    feats = tuple(modeling.select_features(processed.schema, SPEC))
+    run = ModelRun(out_dir or run_dir(spark, "models"), feats)
+    prepared = modeling.prepare_rows(processed, SPEC, feats, test_size)
+    prepared.write.mode("overwrite").parquet(run.prepared)
+    prepared = spark.read.parquet(run.prepared)
+    modeling.scaler_table(prepared, SPEC, feats).write.mode("overwrite").parquet(run.scalers)
+    _PREPARED[key] = run
+    return run
+
+
 def model_run(
     spark: SparkSession,
     data_dir: str,
@@ -73,18 +98,14 @@ def model_run(
     """Prepare, train and store one model per dataset, once per session and settings.
 
     Writes ``prepared`` (scaled 2-D model rows), ``scalers`` and ``models``
-    below ``out_dir`` (default: a new run folder).
+    below ``out_dir`` (default: the prepared run's folder).
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), L, seed, test_size)
     if out_dir is None and key in _RUNS:
         return _RUNS[key]
-    processed = processed_rates(spark, data_dir)
-    feats = tuple(modeling.select_features(processed.schema, SPEC))
-    run = ModelRun(out_dir or run_dir(spark, "models"), feats)
-    prepared = modeling.prepare_rows(processed, SPEC, feats, test_size)
-    prepared.write.mode("overwrite").parquet(run.prepared)
+    run = prepared_run(spark, data_dir, test_size, out_dir)
+    feats = run.feature_cols
     prepared = spark.read.parquet(run.prepared)
-    modeling.scaler_table(prepared, SPEC, feats).write.mode("overwrite").parquet(run.scalers)
     models = modeling.train_models(prepared, SPEC, feats, L=L, seed=seed)
     # Datasets the preset left empty still get a row, marked too short.
     names = read_rate_samples(spark, data_dir).select("dataset").distinct()
@@ -105,10 +126,10 @@ def model_run(
 def training_samples(spark: SparkSession, data_dir: str, L: int = modeling.DEFAULT_SEQUENCE_LENGTH) -> DataFrame:
     """Model-ready samples: L scaled feature rows, the next scaled target, and the split.
 
-    The fitted scalers are stored with the run; datasets too short for one
-    sample simply give no rows here and are reported by :func:`training_status`.
+    The fitted scalers are stored with the prepared rows; datasets too short
+    for one sample give no rows here and are reported by :func:`training_status`.
     """
-    run = model_run(spark, data_dir, L=L)
+    run = prepared_run(spark, data_dir)
     prepared = spark.read.parquet(run.prepared)
     out = prepared.withColumn("xs", F.collect_list("x").over(SPEC.window().orderBy("i").rowsBetween(-L, -1)))
     out = out.filter(F.col("i") >= L)
@@ -123,10 +144,22 @@ def training_samples(spark: SparkSession, data_dir: str, L: int = modeling.DEFAU
 
 
 def training_status(spark: SparkSession, data_dir: str, L: int = modeling.DEFAULT_SEQUENCE_LENGTH) -> DataFrame:
-    """Per dataset: rows, samples by split and 'ok' or 'too_short'."""
-    run = model_run(spark, data_dir, L=L)
-    models = spark.read.parquet(run.models)
-    return models.select("dataset", "status", "n_train", "n_val")
+    """Per dataset: rows kept by the preset, training and validation samples, and
+    'ok' or 'too_short' (no training or no validation sample), without training."""
+    run = prepared_run(spark, data_dir)
+    prepared = spark.read.parquet(run.prepared)
+    per = prepared.groupBy("dataset").agg(F.max("n").alias("rows"), F.max("n_train").alias("n_train_rows"))
+    names = read_rate_samples(spark, data_dir).select("dataset").distinct()
+    out = names.join(per, "dataset", "left").fillna(0, ["rows", "n_train_rows"])
+    m = F.greatest(F.col("n_train_rows") - F.lit(L), F.lit(0))
+    k = F.floor(m.cast("double") * F.lit(0.9)).cast("long")
+    return out.select(
+        "dataset",
+        F.col("rows").cast("long").alias("rows"),
+        k.alias("n_train"),
+        (m - k).cast("long").alias("n_val"),
+        F.when((k > 0) & (m - k > 0), "ok").otherwise("too_short").alias("status"),
+    )
 
 
 def lstm_train(spark: SparkSession, data_dir: str) -> DataFrame:

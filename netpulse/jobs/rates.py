@@ -6,14 +6,21 @@ then by line number. NaN in a rate column is read as NULL.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.operators import anomalies, evaluation, features, scaling, series, stats
-from netpulse.sources.tables import RATE_COLUMNS, read_rate_samples
-from netpulse.session import run_dir
+from netpulse.operators import anomalies, evaluation, features, modeling, scaling, series, stats
+from netpulse.operators.sequences import sample_splits, sliding_windows
+from netpulse.plans.preprocess import choose_blocks
+from netpulse.plans.preprocess import preprocess_default as preset
+from netpulse.plans.report import analysis_report as report
+from netpulse.plans.report import traffic_report
+from netpulse.session import cut_lineage, run_dir
+from netpulse.sources.rate_files import write_csv, write_processed
+from netpulse.sources.tables import RATE_COLUMNS, RATE_SAMPLE_SCHEMA, read_rate_samples
 from netpulse.spec import RATE_SPEC
 
 SPEC = RATE_SPEC
@@ -669,8 +676,6 @@ SEQUENCE_FEATURES = [
 
 def sliding_sequences(spark: SparkSession, data_dir: str, L: int = 24) -> DataFrame:
     """Windows of L rows of six features, each paired with the next row's traffic."""
-    from netpulse.operators.sequences import sliding_windows
-
     df = rates(spark, data_dir)
     return sliding_windows(df, SPEC, SEQUENCE_FEATURES, L).select(
         "dataset", "j", "label_line_no", "x", "y"
@@ -679,8 +684,6 @@ def sliding_sequences(spark: SparkSession, data_dir: str, L: int = 24) -> DataFr
 
 def test_sequences(spark: SparkSession, data_dir: str, L: int = 24, test_size: float = 0.2) -> DataFrame:
     """Window samples labelled train or test by their label row."""
-    from netpulse.operators.sequences import sample_splits
-
     out = sample_splits(rates(spark, data_dir), SPEC, L, test_size, validation=None)
     return out.select("dataset", "r", "label_line_no", "split")
 
@@ -693,8 +696,6 @@ FROM r WHERE i >= 24"""
 
 def validation_split(spark: SparkSession, data_dir: str, L: int = 24, test_size: float = 0.2) -> DataFrame:
     """Window samples as train, val (last tenth of training samples) or test."""
-    from netpulse.operators.sequences import sample_splits
-
     out = sample_splits(rates(spark, data_dir), SPEC, L, test_size, validation=0.1)
     return out.select("dataset", "r", "split")
 
@@ -718,10 +719,6 @@ def preprocess_default(spark: SparkSession, data_dir: str, out_dir: str | None =
     (default: a new run folder), overwriting, with a ``report`` table of rows
     in and rows out per dataset beside it; the processed rows are read back.
     """
-    from netpulse.plans.preprocess import choose_blocks
-    from netpulse.plans.preprocess import preprocess_default as preset
-    from netpulse.sources.rate_files import write_processed
-
     raw = rates(spark, data_dir)
     processed = preset(raw, SPEC, blocks=choose_blocks(raw, SPEC))
     return write_processed(spark, raw, processed, SPEC, out_dir or run_dir(spark, "preprocess_default"))
@@ -788,11 +785,6 @@ def rate_dataset_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     and ``<out_dir>/csv`` (one CSV folder per dataset, header, microsecond
     times); returns the table read back.
     """
-    import os
-
-    from netpulse.sources.rate_files import write_csv
-    from netpulse.sources.tables import RATE_SAMPLE_SCHEMA
-
     raw = rates(spark, data_dir)
     root = out_dir or run_dir(spark, "rate_dataset_ingest")
     raw.write.mode("overwrite").partitionBy("dataset").parquet(os.path.join(root, "table"))
@@ -808,11 +800,8 @@ SELECT dataset, line_no, "timestamp", bytes_sent_per_sec, bytes_recv_per_sec, pa
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input columns chosen from the processed table's schema, in table order."""
-    from netpulse.operators.modeling import select_features as choose
-    from netpulse.plans.preprocess import preprocess_default as preset
-
     processed = preset(rates(spark, data_dir), SPEC)
-    names = choose(processed.schema, SPEC)
+    names = modeling.select_features(processed.schema, SPEC)
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
 
 
@@ -835,10 +824,7 @@ MODEL_FEATURES = [
 
 def align_features(spark: SparkSession, data_dir: str, feature_cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
     """The processed table's columns in a model's feature order; missing ones raise."""
-    from netpulse.operators.modeling import align_features as align
-    from netpulse.plans.preprocess import preprocess_default as preset
-
-    return align(preset(rates(spark, data_dir), SPEC), list(feature_cols), KEYS)
+    return modeling.align_features(preset(rates(spark, data_dir), SPEC), list(feature_cols), KEYS)
 
 
 ALIGN_FEATURES_SQL = "SELECT dataset, line_no, " + ", ".join(MODEL_FEATURES) + " FROM (" + PREPROCESS_DEFAULT_SQL + ")"
@@ -846,19 +832,10 @@ ALIGN_FEATURES_SQL = "SELECT dataset, line_no, " + ", ".join(MODEL_FEATURES) + "
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard report of every processed dataset."""
-    from netpulse.plans.preprocess import preprocess_default as preset
-    from netpulse.plans.report import analysis_report as report
-
-    from netpulse.session import cut_lineage
-
     return report(cut_lineage(preset(rates(spark, data_dir), SPEC)), SPEC)
 
 
 def traffic_report_cli(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of every dataset, with z-score anomalies over the raw rates."""
-    from netpulse.plans.report import traffic_report
-
-    from netpulse.session import cut_lineage
-
     scored = cut_lineage(anomalies.zscore_anomalies(rates(spark, data_dir), SPEC))
     return traffic_report(scored, SPEC)

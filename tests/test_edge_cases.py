@@ -225,3 +225,20 @@ def test_uploaded_csv_gets_file_name_and_line_numbers(spark):
     assert [r.line_no for r in rows] == [1, 2]
     assert rows[0].dataset == "traffic_test_20240304_000000.csv"
     assert rows[0].timestamp.microsecond == 1 and rows[1].total_bytes_per_sec is None
+
+
+def test_counter_rates_can_difference_error_totals(spark):
+    rows = [
+        (1, "h", "eth0", T0, T0, 100, 0, 0, 0, 1, 2, 3, 4),
+        (2, "h", "eth0", T0 + timedelta(seconds=2), T0, 160, 0, 0, 0, 5, 2, 3, 10),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "poll_id bigint, host string, interface string, timestamp timestamp_ntz, received_at timestamp_ntz, "
+        "bytes_sent bigint, bytes_recv bigint, packets_sent bigint, packets_recv bigint, "
+        "errin bigint, errout bigint, dropin bigint, dropout bigint",
+    )
+    r = counters.counter_rates(df, difference_errors=True).first()
+    assert (r.errors, r.drops) == (4, 6)
+    r = counters.counter_rates(df).first()
+    assert (r.errors, r.drops) == (7, 13)

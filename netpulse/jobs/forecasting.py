@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from netpulse.operators import evaluation, modeling, series
 from netpulse.operators.sequences import split_label
-from netpulse.plans.preprocess import preprocess_default
+from netpulse.plans.preprocess import choose_blocks, preprocess_default
 from netpulse.session import run_dir
-from netpulse.sources.model_store import load_models, save_models
 from netpulse.sources.forecast_files import read_forecast_csv, with_fallback_times, write_forecast_csv
+from netpulse.sources.model_store import load_models, save_models
 from netpulse.sources.tables import read_rate_samples
 from netpulse.spec import RATE_SPEC
 
@@ -58,8 +58,9 @@ _RUNS: dict[tuple, ModelRun] = {}
 
 
 def processed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default preset over every rate dataset."""
-    return preprocess_default(read_rate_samples(spark, data_dir), SPEC)
+    """The default preset over every rate dataset (blocked when a dataset is very long)."""
+    raw = read_rate_samples(spark, data_dir)
+    return preprocess_default(raw, SPEC, blocks=choose_blocks(raw, SPEC))
 
 
 _PREPARED: dict[tuple, ModelRun] = {}

@@ -110,7 +110,10 @@ def interface_anomaly_summary(spark: SparkSession, data_dir: str, threshold: flo
     The rates are already partitioned by interface, so the z-score statistics
     are window aggregates over the same partitions.
     """
-    scored = anomalies.zscore_in_series(_rates(spark, data_dir), SPEC, threshold)
+    snaps = read_counter_snapshots(spark, data_dir)
+    plan = choose_blocks(snaps, SPEC)
+    rates = counters.counter_rates(snaps, SPEC, blocks=plan)
+    scored = anomalies.zscore_in_series(rates, SPEC.with_blocks(plan), threshold)
     flag, v = F.col("is_anomaly"), F.col("total_bytes_per_sec")
     return scored.groupBy("host", "interface").agg(
         F.count(F.lit(1)).alias("rate_rows"),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.operators import anomalies, evaluation, features, modeling, scaling, series, stats
+from netpulse.operators import anomalies, blocked, evaluation, features, modeling, scaling, series, stats
 from netpulse.operators.sequences import sample_splits, sliding_windows
 from netpulse.plans.preprocess import choose_blocks
 from netpulse.plans.preprocess import preprocess_default as preset
@@ -59,12 +59,18 @@ def rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_rate_samples(spark, data_dir)
 
 
+def sized(df: DataFrame):
+    """The rate spec with a block plan when a dataset is too long for one task."""
+    return blocked.sized(df, SPEC)
+
+
 # ---------------------------------------------------------------- ordering
 
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row with its 0-based position ``i`` in its dataset's time order."""
-    return series.sort_by_time(rates(spark, data_dir), SPEC).select(*KEYS, "timestamp", "i")
+    df = rates(spark, data_dir)
+    return series.sort_by_time(df, sized(df)).select(*KEYS, "timestamp", "i")
 
 
 SORT_BY_TIME_SQL = RATES_CTE + """
@@ -73,7 +79,8 @@ SELECT dataset, line_no, "timestamp", i::BIGINT AS i FROM r"""
 
 def chrono_split(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
     """The first floor(n(1 - test_size)) rows of each dataset train, the rest test."""
-    out = series.chrono_split(rates(spark, data_dir), SPEC, test_size)
+    df = rates(spark, data_dir)
+    out = series.chrono_split(df, sized(df), test_size)
     return out.select(*KEYS, "i", "split")
 
 
@@ -85,7 +92,8 @@ FROM r"""
 
 def stride_downsample(spark: SparkSession, data_dir: str, max_points: int = 500) -> DataFrame:
     """A timeline of about ``max_points`` points: every step-th row of each dataset."""
-    out = series.stride_downsample(rates(spark, data_dir), SPEC, max_points)
+    df = rates(spark, data_dir)
+    out = series.stride_downsample(df, sized(df), max_points)
     return out.select("dataset", "i", "line_no", "timestamp", F.col("total_bytes_per_sec").alias("value"))
 
 
@@ -165,7 +173,8 @@ SELECT dataset, line_no, metric, "timestamp", value FROM (
 
 def rolling_mean(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Moving mean of traffic over this and the ``size - 1`` previous rows."""
-    out = features.rolling_mean(rates(spark, data_dir), SPEC, size)
+    df = rates(spark, data_dir)
+    out = features.rolling_mean(df, sized(df), size)
     return out.select(*KEYS, f"total_bytes_per_sec_ma{size}")
 
 
@@ -177,7 +186,8 @@ FROM r"""
 
 def rolling_std(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Moving sample standard deviation over the same frame, 0 when undefined."""
-    out = features.rolling_std(rates(spark, data_dir), SPEC, size)
+    df = rates(spark, data_dir)
+    out = features.rolling_std(df, sized(df), size)
     return out.select(*KEYS, f"total_bytes_per_sec_std{size}")
 
 
@@ -189,7 +199,8 @@ FROM r"""
 
 def first_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change from the previous sample, 0 for the first and around gaps."""
-    out = features.first_diff(rates(spark, data_dir), SPEC)
+    df = rates(spark, data_dir)
+    out = features.first_diff(df, sized(df))
     return out.select(*KEYS, "total_bytes_per_sec_diff")
 
 
@@ -201,7 +212,8 @@ FROM r"""
 
 def lag_features(spark: SparkSession, data_dir: str, lags: Sequence[int] = features.DEFAULT_LAGS) -> DataFrame:
     """Traffic 1, 5, 60 and 1,440 rows earlier."""
-    out = features.lag_features(rates(spark, data_dir), SPEC, lags)
+    df = rates(spark, data_dir)
+    out = features.lag_features(df, sized(df), lags)
     return out.select(*KEYS, *[f"total_bytes_per_sec_lag{k}" for k in lags])
 
 
@@ -216,7 +228,8 @@ FROM r WINDOW w AS (PARTITION BY dataset ORDER BY i)"""
 
 def drop_lag_warmup(spark: SparkSession, data_dir: str, lags: Sequence[int] = features.DEFAULT_LAGS) -> DataFrame:
     """Rows whose lag features are all present."""
-    out = features.drop_lag_warmup(features.lag_features(rates(spark, data_dir), SPEC, lags))
+    df = rates(spark, data_dir)
+    out = features.drop_lag_warmup(features.lag_features(df, sized(df), lags))
     return out.select(*KEYS, "timestamp")
 
 
@@ -230,7 +243,8 @@ SELECT dataset, line_no, "timestamp" FROM (
 
 def trend_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative position i / n of each sample and its square."""
-    out = features.trend_index(rates(spark, data_dir), SPEC)
+    df = rates(spark, data_dir)
+    out = features.trend_index(df, sized(df))
     return out.select(*KEYS, "trend_index", "trend_index_sq")
 
 
@@ -243,7 +257,8 @@ FILL_COLUMNS = ["timestamp", *RATE_COLUMNS, "errors", "drops"]
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps filled forward, then backward, then with 0 (times are never zeroed)."""
-    out = features.fill_missing(rates(spark, data_dir), SPEC, FILL_COLUMNS)
+    df = rates(spark, data_dir)
+    out = features.fill_missing(df, sized(df), FILL_COLUMNS)
     return out.select(*KEYS, *FILL_COLUMNS)
 
 
@@ -367,7 +382,8 @@ def minmax_scale(spark: SparkSession, data_dir: str, test_size: float = 0.2, sca
     stored at ``scaler_path`` (default: a new run folder) and the scaling
     reads it back, as inference on new rows would.
     """
-    df = series.chrono_split(rates(spark, data_dir), SPEC, test_size)
+    raw = rates(spark, data_dir)
+    df = series.chrono_split(raw, sized(raw), test_size)
     scaler = scaling.minmax_fit(df, SPEC.keys, MINMAX_COLUMNS, F.col("split") == "train")
     path = scaler_path or run_dir(spark, "minmax_scaler")
     scaler.write.mode("overwrite").parquet(path)
@@ -595,7 +611,8 @@ CORRELATION_MATRIX_SQL = RATES_CTE + "\n" + "\nUNION ALL\n".join(
 
 def median_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of gaps and the median gap between consecutive sample times per dataset."""
-    return stats.median_interval(rates(spark, data_dir), SPEC)
+    df = rates(spark, data_dir)
+    return stats.median_interval(df, sized(df))
 
 
 MEDIAN_INTERVAL_SQL = """
@@ -610,7 +627,8 @@ FROM d LEFT JOIN g ON d.dataset = g.dataset AND g.gap IS NOT NULL GROUP BY d.dat
 
 def future_timestamps(spark: SparkSession, data_dir: str, steps: int = 24) -> DataFrame:
     """The next ``steps`` sample times of each dataset at its median step."""
-    return evaluation.future_timestamps(rates(spark, data_dir), SPEC, steps)
+    df = rates(spark, data_dir)
+    return evaluation.future_timestamps(df, sized(df), steps)
 
 
 FUTURE_TIMESTAMPS_SQL = """
@@ -630,11 +648,14 @@ def last_value_baseline(spark: SparkSession, data_dir: str, test_size: float = 0
     This is the yardstick a trained model has to beat.
     """
     v = SPEC.value_col
-    df = series.chrono_split(rates(spark, data_dir), SPEC, test_size)
-    df = df.withColumn("predicted", F.lag(v).over(SPEC.window()))
-    test = df.filter(F.col("split") == "test")
-    names = df.select("dataset").distinct()
-    metrics = evaluation.regression_metrics(test.withColumnRenamed(v, "actual"), SPEC.keys, count_name="n_test")
+    raw = rates(spark, data_dir)
+    spec = sized(raw)
+    df = series.chrono_split(features.lag_features(raw, spec, [1]), spec, test_size)
+    test = df.filter(F.col("split") == "test").select(
+        "dataset", F.col(v).alias("actual"), F.col(f"{v}_lag1").alias("predicted")
+    )
+    names = raw.select("dataset").distinct()
+    metrics = evaluation.regression_metrics(test, SPEC.keys, count_name="n_test")
     out = names.join(metrics, "dataset", "left")
     return out.select("dataset", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "mse", "rmse", "mae", "r2")
 
@@ -677,14 +698,15 @@ SEQUENCE_FEATURES = [
 def sliding_sequences(spark: SparkSession, data_dir: str, L: int = 24) -> DataFrame:
     """Windows of L rows of six features, each paired with the next row's traffic."""
     df = rates(spark, data_dir)
-    return sliding_windows(df, SPEC, SEQUENCE_FEATURES, L).select(
+    return sliding_windows(df, sized(df), SEQUENCE_FEATURES, L).select(
         "dataset", "j", "label_line_no", "x", "y"
     )
 
 
 def test_sequences(spark: SparkSession, data_dir: str, L: int = 24, test_size: float = 0.2) -> DataFrame:
     """Window samples labelled train or test by their label row."""
-    out = sample_splits(rates(spark, data_dir), SPEC, L, test_size, validation=None)
+    df = rates(spark, data_dir)
+    out = sample_splits(df, sized(df), L, test_size, validation=None)
     return out.select("dataset", "r", "label_line_no", "split")
 
 
@@ -696,7 +718,8 @@ FROM r WHERE i >= 24"""
 
 def validation_split(spark: SparkSession, data_dir: str, L: int = 24, test_size: float = 0.2) -> DataFrame:
     """Window samples as train, val (last tenth of training samples) or test."""
-    out = sample_splits(rates(spark, data_dir), SPEC, L, test_size, validation=0.1)
+    df = rates(spark, data_dir)
+    out = sample_splits(df, sized(df), L, test_size, validation=0.1)
     return out.select("dataset", "r", "split")
 
 

@@ -40,11 +40,14 @@ def zscore_in_series(df: DataFrame, spec: SeriesSpec, threshold: float = 3.0) ->
     """The same columns from whole-series window aggregates.
 
     Used inside preprocessing plans whose rows are already partitioned by the
-    series keys, so no second pass over the input is needed.
+    series keys, so no second pass over the input is needed. With a block
+    plan the grouped form is used, which never gathers a series in one task.
     """
     v = spec.value_col
     if v not in df.columns:
         return df
+    if spec.blocks is not None:
+        return zscore_anomalies(df, spec, threshold)
     w = spec.group()
     col = F.col(v)
     z = zscore(

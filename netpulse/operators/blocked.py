@@ -34,6 +34,9 @@ from netpulse.spec import SeriesSpec
 # Time-block id of rows without a time: after every real block.
 LAST_BLOCK = 2**62
 
+# Above this many rows in one series, jobs switch to the blocked plan.
+SERIES_ROWS_LIMIT = 2_000_000
+
 
 @dataclass(frozen=True)
 class BlockPlan:
@@ -43,6 +46,38 @@ class BlockPlan:
     group_rows: int = 100_000
 
 
+DEFAULT_PLAN = BlockPlan()
+
+
+def choose_blocks(df: DataFrame, spec: SeriesSpec, limit: int | None = None) -> "BlockPlan | None":
+    """``DEFAULT_PLAN`` when the longest series exceeds ``limit`` rows
+    (default ``SERIES_ROWS_LIMIT``), else None.
+
+    One grouped count over the key columns only (partial aggregation, a
+    single number reaches the driver).
+    """
+    limit = SERIES_ROWS_LIMIT if limit is None else limit
+    biggest = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
+    return DEFAULT_PLAN if biggest is not None and biggest > limit else None
+
+
+def sized(df: DataFrame, spec: SeriesSpec) -> SeriesSpec:
+    """``spec`` with the block plan that the longest series of ``df`` calls for."""
+    return spec.with_blocks(choose_blocks(df, spec))
+
+
+def lookback(df: DataFrame, spec: SeriesSpec, plan: BlockPlan, h: int, build) -> DataFrame:
+    """Add columns that look back at most ``h`` rows, computed per row group with a halo.
+
+    ``build(window)`` returns the new columns given the (series, group) window
+    ordered by position; positions are computed here and dropped afterwards.
+    """
+    rows = with_halo(positions(df, spec, plan, "_i", None), spec, plan, max(h, 1), "_i")
+    w = Window.partitionBy(*spec.keys, "_g").orderBy("_i")
+    out = rows.select("*", *build(w)).filter(~F.col("_halo"))
+    return out.drop("_halo", "_g", "_i")
+
+
 def positions(df: DataFrame, spec: SeriesSpec, plan: BlockPlan, name: str = "i", count: str | None = "n") -> DataFrame:
     """0-based position in the series' time order (missing times last), and the series' row count."""
     ts = F.col(spec.time_col)

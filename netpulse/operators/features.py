@@ -49,12 +49,21 @@ def cyclical_features(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
+def _blocked_lookback(df: DataFrame, spec: SeriesSpec, h: int, build) -> DataFrame:
+    from netpulse.operators import blocked
+
+    return blocked.lookback(df, spec, spec.blocks, h, build)
+
+
 def rolling_mean(df: DataFrame, spec: SeriesSpec, size: int = 10) -> DataFrame:
     """``<v>_ma<size>``: mean of the non-null values of this and ``size - 1`` earlier rows."""
     v = spec.value_col
     if v not in df.columns:
         return df
-    return df.withColumn(f"{v}_ma{size}", F.avg(v).over(spec.rows(1 - size, 0)))
+    name = f"{v}_ma{size}"
+    if spec.blocks is not None:
+        return _blocked_lookback(df, spec, size - 1, lambda w: [F.avg(v).over(w.rowsBetween(1 - size, 0)).alias(name)])
+    return df.withColumn(name, F.avg(v).over(spec.rows(1 - size, 0)))
 
 
 def rolling_std(df: DataFrame, spec: SeriesSpec, size: int = 10) -> DataFrame:
@@ -62,8 +71,14 @@ def rolling_std(df: DataFrame, spec: SeriesSpec, size: int = 10) -> DataFrame:
     v = spec.value_col
     if v not in df.columns:
         return df
+    name = f"{v}_std{size}"
+    if spec.blocks is not None:
+        return _blocked_lookback(
+            df, spec, size - 1,
+            lambda w: [F.coalesce(F.stddev_samp(v).over(w.rowsBetween(1 - size, 0)), F.lit(0.0)).alias(name)],
+        )
     std = F.stddev_samp(v).over(spec.rows(1 - size, 0))
-    return df.withColumn(f"{v}_std{size}", F.coalesce(std, F.lit(0.0)))
+    return df.withColumn(name, F.coalesce(std, F.lit(0.0)))
 
 
 def first_diff(df: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -71,6 +86,10 @@ def first_diff(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     v = spec.value_col
     if v not in df.columns:
         return df
+    if spec.blocks is not None:
+        return _blocked_lookback(
+            df, spec, 1, lambda w: [F.coalesce(F.col(v) - F.lag(v, 1).over(w), F.lit(0.0)).alias(f"{v}_diff")]
+        )
     diff = F.col(v) - F.lag(v, 1).over(spec.window())
     return df.withColumn(f"{v}_diff", F.coalesce(diff, F.lit(0.0)))
 
@@ -84,6 +103,10 @@ def lag_features(df: DataFrame, spec: SeriesSpec, lags: Sequence[int] = DEFAULT_
     v = spec.value_col
     if v not in df.columns:
         return df
+    if spec.blocks is not None:
+        return _blocked_lookback(
+            df, spec, max(lags), lambda w: [F.lag(v, int(k)).over(w).alias(f"{v}_lag{k}") for k in lags]
+        )
     w = spec.window()
     return df.select("*", *[F.lag(v, int(k)).over(w).alias(f"{v}_lag{k}") for k in lags])
 
@@ -120,6 +143,11 @@ def fill_missing(
     """
     skip = set(spec.keys) | set(spec.tie_cols)
     cols = [c for c in (columns if columns is not None else df.columns) if c not in skip]
+    if spec.blocks is not None:
+        from netpulse.operators import blocked
+
+        rows = blocked.positions(df, spec, spec.blocks, "_i", None)
+        return blocked.fill_missing(rows, spec, spec.blocks, cols, "_i").drop("_i", "_g")
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     running, whole = spec.running(), spec.whole()
     exprs = []

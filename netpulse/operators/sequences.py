@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.operators.series import train_rows, with_position, with_series_count
@@ -28,7 +28,14 @@ def sliding_windows(df: DataFrame, spec: SeriesSpec, features: Sequence[str], L:
     """
     row = F.array(*[F.col(c).cast("double") for c in features])
     out = with_position(df, spec)
-    out = out.withColumn("x", F.collect_list(row).over(spec.rows(-L, -1)))
+    if spec.blocks is not None:
+        from netpulse.operators import blocked
+
+        out = blocked.with_halo(out, spec, spec.blocks, L, "i")
+        w = Window.partitionBy(*spec.keys, "_g").orderBy("i").rowsBetween(-L, -1)
+        out = out.withColumn("x", F.collect_list(row).over(w)).filter(~F.col("_halo")).drop("_halo", "_g")
+    else:
+        out = out.withColumn("x", F.collect_list(row).over(spec.rows(-L, -1)))
     out = out.filter(F.col("i") >= L)
     return out.select(
         *spec.keys,

@@ -47,12 +47,23 @@ def attach(df: DataFrame, small: DataFrame, keys, how: str = "left") -> DataFram
 
 
 def with_position(df: DataFrame, spec: SeriesSpec, name: str = "i") -> DataFrame:
-    """0-based position of each row in its series' time order."""
+    """0-based position of each row in its series' time order (blocked when the spec says so)."""
+    if spec.blocks is not None:
+        from netpulse.operators import blocked
+
+        return blocked.positions(df, spec, spec.blocks, name, None)
     return df.withColumn(name, (F.row_number().over(spec.window()) - 1).cast("long"))
 
 
 def with_series_count(df: DataFrame, spec: SeriesSpec, name: str = "n") -> DataFrame:
-    """Number of rows of the row's series, all rows counted."""
+    """Number of rows of the row's series, all rows counted.
+
+    With a block plan the count is a grouped aggregate joined back, so a long
+    series is never gathered into one window partition.
+    """
+    if spec.blocks is not None:
+        counts = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias(name))
+        return attach(df, counts, spec.keys, "inner")
     return df.withColumn(name, F.count(F.lit(1)).over(spec.group()))
 
 

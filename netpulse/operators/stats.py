@@ -240,10 +240,19 @@ def correlation_matrix(df: DataFrame, spec: SeriesSpec, columns: Sequence[str])
 def time_gaps(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Gaps in microseconds between consecutive non-null times, repeats kept."""
     ts = F.col(spec.time_col)
+    present = df.filter(ts.isNotNull())
+    if spec.blocks is not None:
+        from netpulse.operators import blocked
+
+        gaps = blocked.lookback(
+            present.select(*spec.keys, *spec.tie_cols, spec.time_col), spec, spec.blocks, 1,
+            lambda w: [micros_between(F.lag(ts).over(w), ts).alias("gap")],
+        )
+        return gaps.select(*spec.keys, "gap").filter(F.col("gap").isNotNull())
     w = Window.partitionBy(*spec.keys).orderBy(ts)
-    return df.filter(ts.isNotNull()).select(
-        *spec.keys, micros_between(F.lag(ts).over(w), ts).alias("gap")
-    ).filter(F.col("gap").isNotNull())
+    return present.select(*spec.keys, micros_between(F.lag(ts).over(w), ts).alias("gap")).filter(
+        F.col("gap").isNotNull()
+    )
 
 
 def median_interval(df: DataFrame, spec: SeriesSpec) -> DataFrame:

@@ -36,18 +36,8 @@ class MissingColumnError(ValueError):
     """A step needs a column the input does not have."""
 
 
-# Above this many rows in one series, presets switch to the blocked plan.
-SERIES_ROWS_LIMIT = 2_000_000
-
-
-def choose_blocks(df: DataFrame, spec: SeriesSpec, limit: int = SERIES_ROWS_LIMIT) -> blocked.BlockPlan | None:
-    """The blocked plan when the longest series exceeds ``limit`` rows, else None.
-
-    One grouped count over the key columns only (partial aggregation, a
-    single number reaches the driver).
-    """
-    biggest = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0]
-    return blocked.BlockPlan() if biggest is not None and biggest > limit else None
+# The size check lives with the blocked plan; presets use it through here too.
+choose_blocks = blocked.choose_blocks
 
 
 def preprocess_default(
@@ -66,6 +56,7 @@ def preprocess_default(
     Steps whose column is missing are skipped. With ``blocks`` a long series
     is processed in blocks over many tasks (same result).
     """
+    blocks = blocks if blocks is not None else spec.blocks
     if blocks is not None:
         return _preprocess_default_blocked(df, spec, blocks, add_features, detect_anomaly, lags, window_size, threshold)
     out = df

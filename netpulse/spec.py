@@ -20,11 +20,15 @@ class SeriesSpec:
     time_col: str = "timestamp"
     tie_cols: tuple[str, ...] = ("line_no",)
     value_col: str = "total_bytes_per_sec"
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
+    # A BlockPlan when series may be too long for one task (see operators.blocked).
+    blocks: object = field(default=None, compare=False, hash=False)
 
     def with_value(self, value_col: str) -> "SeriesSpec":
         return replace(self, value_col=value_col)
 
+    def with_blocks(self, blocks) -> "SeriesSpec":
+        return replace(self, blocks=blocks)
+
     @property
     def order_cols(self) -> list[Column]:
         """Time ascending with missing times last, then the tie-breakers."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 
 from helpers import assert_same
 from netpulse.operators import blocked, features, series
@@ -58,3 +59,24 @@ def test_blocked_counter_rates_equal_the_plain_ones(spark, odd):
     got = counter_rates(snaps, COUNTER_SPEC, blocks=blocked.BlockPlan(block_seconds=300, group_rows=50))
     assert got.columns == plain.columns
     assert_same(_sorted(got, "poll_id"), _sorted(plain, "poll_id"), tol=1e-12)
+
+
+BLOCKED_JOBS = [
+    "sort_by_time", "chrono_split", "stride_downsample", "rolling_mean", "rolling_std", "first_diff",
+    "lag_features", "drop_lag_warmup", "trend_index", "fill_missing", "median_interval", "future_timestamps",
+    "last_value_baseline", "test_sequences", "validation_split", "minmax_scale", "preprocess_default",
+    "align_features", "counter_rates", "counter_rates_reset_safe", "interface_hourly_profile",
+    "interface_anomaly_summary",
+]
+
+
+@pytest.mark.parametrize("name", BLOCKED_JOBS)
+def test_jobs_in_blocked_mode_match_sql(spark, odd, monkeypatch, name):
+    from helpers import duck
+    from netpulse.jobs import counters, rates
+
+    monkeypatch.setattr(blocked, "SERIES_ROWS_LIMIT", 0)
+    monkeypatch.setattr(blocked, "DEFAULT_PLAN", blocked.BlockPlan(block_seconds=60, group_rows=1500))
+    module = rates if hasattr(rates, name) else counters
+    job, sql = getattr(module, name), getattr(module, name.upper() + "_SQL")
+    assert_same(job(spark, odd).toPandas(), duck(odd, sql), tol=1e-9)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from netpulse.operators import anomalies, blocked, evaluation, features, modeling, scaling, series, stats
 from netpulse.operators.sequences import sample_splits, sliding_windows
-from netpulse.plans.preprocess import choose_blocks
 from netpulse.plans.preprocess import preprocess_default as preset
 from netpulse.plans.report import analysis_report as report
 from netpulse.plans.report import traffic_report
@@ -743,7 +742,7 @@ def preprocess_default(spark: SparkSession, data_dir: str, out_dir: str | None =
     in and rows out per dataset beside it; the processed rows are read back.
     """
     raw = rates(spark, data_dir)
-    processed = preset(raw, SPEC, blocks=choose_blocks(raw, SPEC))
+    processed = preset(raw, sized(raw))
     return write_processed(spark, raw, processed, SPEC, out_dir or run_dir(spark, "preprocess_default"))
 
 
@@ -823,7 +822,8 @@ SELECT dataset, line_no, "timestamp", bytes_sent_per_sec, bytes_recv_per_sec, pa
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input columns chosen from the processed table's schema, in table order."""
-    processed = preset(rates(spark, data_dir), SPEC)
+    raw = rates(spark, data_dir)
+    processed = preset(raw, sized(raw))
     names = modeling.select_features(processed.schema, SPEC)
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
 
@@ -847,7 +847,8 @@ MODEL_FEATURES = [
 
 def align_features(spark: SparkSession, data_dir: str, feature_cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
     """The processed table's columns in a model's feature order; missing ones raise."""
-    return modeling.align_features(preset(rates(spark, data_dir), SPEC), list(feature_cols), KEYS)
+    raw = rates(spark, data_dir)
+    return modeling.align_features(preset(raw, sized(raw)), list(feature_cols), KEYS)
 
 
 ALIGN_FEATURES_SQL = "SELECT dataset, line_no, " + ", ".join(MODEL_FEATURES) + " FROM (" + PREPROCESS_DEFAULT_SQL + ")"
@@ -855,7 +856,9 @@ ALIGN_FEATURES_SQL = "SELECT dataset, line_no, " + ", ".join(MODEL_FEATURES) + "
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard report of every processed dataset."""
-    return report(cut_lineage(preset(rates(spark, data_dir), SPEC)), SPEC)
+    raw = rates(spark, data_dir)
+    spec = sized(raw)
+    return report(cut_lineage(preset(raw, spec)), spec)
 
 
 def traffic_report_cli(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,10 +153,11 @@ def interface_rate_series(spark: SparkSession, data_dir: str, out_dir: str | Non
     no rows. The table is written below ``out_dir`` (default: a new run
     folder) and read back.
     """
-    rates = _rates(spark, data_dir)
-    rates = rates.select(*INTERFACE_SERIES_COLUMNS, *[c for c in rates.columns if c not in INTERFACE_SERIES_COLUMNS])
+    snaps = read_counter_snapshots(spark, data_dir)
     # Series length from the raw snapshots: one cheap count instead of a pass over the rates.
-    blocks = choose_blocks(read_counter_snapshots(spark, data_dir), SPEC)
+    blocks = choose_blocks(snaps, SPEC)
+    rates = counters.counter_rates(snaps, SPEC, blocks=blocks)
+    rates = rates.select(*INTERFACE_SERIES_COLUMNS, *[c for c in rates.columns if c not in INTERFACE_SERIES_COLUMNS])
     processed = preprocess_default(rates, SPEC, blocks=blocks)
     path = out_dir or run_dir(spark, "interface_rate_series")
     processed.write.mode("overwrite").partitionBy("host").parquet(path)

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from netpulse.operators.features import expm1_restore
 from netpulse.plans.preprocess import preprocess_backbone as backbone_preset
-from netpulse.session import run_dir
+from netpulse.operators.blocked import choose_blocks
+from netpulse.session import cut_lineage, run_dir
 from netpulse.sources import matrix_xml
 from netpulse.sources.rate_files import write_csv, TIME_FORMAT
 from netpulse.sources.tables import read_matrix_files
@@ -81,8 +82,8 @@ def preprocess_backbone(spark: SparkSession, data_dir: str, out_dir: str | None
     The processed rows go to ``<out_dir>/data`` partitioned by network; a
     ``<out_dir>/meta`` table records that the target is in log1p space.
     """
-    series = matrix_xml.matrix_series(read_matrix_files(spark, data_dir))
-    processed = backbone_preset(series, MATRIX_SPEC)
+    series = cut_lineage(matrix_xml.matrix_series(read_matrix_files(spark, data_dir)))
+    processed = backbone_preset(series, MATRIX_SPEC, blocks=choose_blocks(series, MATRIX_SPEC))
     path = out_dir or run_dir(spark, "preprocess_backbone")
     processed.write.mode("overwrite").partitionBy("network").parquet(os.path.join(path, "data"))
     meta = processed.select("network").distinct().select(
@@ -95,6 +96,7 @@ def preprocess_backbone(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def log_space_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute preset's log-space target mapped back to bytes per second."""
-    processed = backbone_preset(matrix_xml.matrix_series(read_matrix_files(spark, data_dir)), MATRIX_SPEC)
+    series = cut_lineage(matrix_xml.matrix_series(read_matrix_files(spark, data_dir)))
+    processed = backbone_preset(series, MATRIX_SPEC, blocks=choose_blocks(series, MATRIX_SPEC))
     out = expm1_restore(processed, "total_bytes_per_sec", "restored")
     return out.select("network", "file_name", "timestamp", "restored")

@@ -78,6 +78,7 @@ def preprocess_backbone(
     lags: Sequence[int] = BACKBONE_LAGS,
     window_size: int = 10,
     threshold: float = 3.0,
+    blocks: blocked.BlockPlan | None = None,
 ) -> DataFrame:
     """The 15-minute preset: clip at the series' p99, log1p, features, anomalies, fill.
 
@@ -87,6 +88,9 @@ def preprocess_backbone(
     v = spec.value_col
     if v not in df.columns:
         raise MissingColumnError(f"column '{v}' is required by the 15-minute preset")
+    blocks = blocks if blocks is not None else spec.blocks
+    if blocks is not None:
+        return _preprocess_backbone_blocked(df, spec, blocks, q, lags, window_size, threshold)
     cap = F.percentile(F.col(v), q).over(Window.partitionBy(*spec.keys))
     out = df.withColumn(v, clip_upper(F.col(v), cap))
     out = log1p_transform(out, v)
@@ -124,3 +128,34 @@ def _preprocess_default_blocked(
     keep = set(spec.keys) | set(spec.tie_cols) | {"_i", "_g"}
     out = blocked.fill_missing(out, spec, plan, [c for c in out.columns if c not in keep], "_i")
     return out.select(*[c for c in out.columns if c not in ("_i", "_g")])
+
+
+def _preprocess_backbone_blocked(
+    df: DataFrame,
+    spec: SeriesSpec,
+    plan: blocked.BlockPlan,
+    q: float,
+    lags: Sequence[int],
+    window_size: int,
+    threshold: float,
+) -> DataFrame:
+    """The 15-minute preset with the cap as a grouped percentile and every
+    order-dependent step computed in blocks."""
+    from netpulse.operators.scaling import quantile_cap
+    from netpulse.operators.series import attach
+
+    v = spec.value_col
+    capped = attach(df, quantile_cap(df, spec, q).withColumnRenamed("cap", "_cap"), spec.keys)
+    out = capped.withColumn(v, clip_upper(F.col(v), F.col("_cap"))).drop("_cap")
+    out = log1p_transform(out, v)
+    out = blocked.positions(out, spec, plan, "_i", "_n")
+    out = calendar_features(out, spec)
+    out = cyclical_features(out, spec)
+    t = F.col("_i").cast("double") / F.col("_n").cast("double")
+    out = out.withColumn("trend_index", t).withColumn("trend_index_sq", t * t).drop("_n")
+    out = blocked.lookback_features(out, spec, plan, lags, window_size, "_i")
+    out = drop_lag_warmup(out)
+    out = zscore_anomalies(out, spec, threshold)
+    keep = set(spec.keys) | set(spec.tie_cols) | {"_i", "_g"}
+    out = blocked.fill_missing(out, spec, plan, [c for c in out.columns if c not in keep], "_i")
+    return out.select(*[c for c in out.columns if c not in ("_i", "_g")])

@@ -80,3 +80,15 @@ def test_jobs_in_blocked_mode_match_sql(spark, odd, monkeypatch, name):
     module = rates if hasattr(rates, name) else counters
     job, sql = getattr(module, name), getattr(module, name.upper() + "_SQL")
     assert_same(job(spark, odd).toPandas(), duck(odd, sql), tol=1e-9)
+
+
+def test_blocked_backbone_preset_equals_the_plain_one(spark, sf001):
+    from netpulse.jobs import matrices
+    from netpulse.plans.preprocess import preprocess_backbone
+    from netpulse.spec import MATRIX_SPEC
+
+    series_rows = matrices.matrix_to_series(spark, sf001)
+    plain = preprocess_backbone(series_rows, MATRIX_SPEC)
+    got = preprocess_backbone(series_rows, MATRIX_SPEC, blocks=blocked.BlockPlan(block_seconds=3600, group_rows=100))
+    assert got.columns == plain.columns
+    assert_same(_sorted(got, "network", "file_name"), _sorted(plain, "network", "file_name"), tol=1e-9)

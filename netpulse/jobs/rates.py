@@ -354,7 +354,8 @@ FROM z WHERE "timestamp" IS NOT NULL GROUP BY dataset, hour("timestamp")"""
 
 def quantile_clip(spark: SparkSession, data_dir: str, q: float = 0.99) -> DataFrame:
     """Traffic capped at its dataset's exact q-quantile (upper side only)."""
-    out = scaling.quantile_clip(rates(spark, data_dir), SPEC, q, exact=True)
+    df = rates(spark, data_dir)
+    out = scaling.quantile_clip(df, sized(df), q, exact=True)
     return out.select(*KEYS, "total_bytes_per_sec", "cap", "clipped")
 
 
@@ -449,7 +450,8 @@ DESCRIBE_TRAFFIC_SQL = RATES_CTE + "\n" + "\nUNION ALL\n".join(
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """min, max, mean, median, std, p95 and p99 of total traffic per dataset."""
-    return stats.summary_stats(rates(spark, data_dir), SPEC, exact=True).drop("n")
+    df = rates(spark, data_dir)
+    return stats.summary_stats(df, sized(df), exact=True).drop("n")
 
 
 SUMMARY_STATS_SQL = RATES_CTE + """

@@ -183,3 +183,55 @@ def fill_missing(df: DataFrame, spec: SeriesSpec, plan: BlockPlan, columns: Sequ
             parts.append(zero)
         exprs.append(F.coalesce(*parts).alias(c))
     return out.select(*exprs)
+
+
+def exact_quantiles(df: DataFrame, spec: SeriesSpec, value: str, qs: Sequence[float], value_blocks: int = 4096) -> DataFrame:
+    """Exact quantiles with linear interpolation, without one buffer per series.
+
+    Values are ranked in equal-width value blocks: per-(series, block) counts
+    give each block's first rank and a window over (series, block) ranks the
+    values inside it. The quantile at q sits between ranks floor(q(m - 1))
+    and ceil(q(m - 1)); only those rows are kept. Returns keys and one column
+    ``q<index>`` per requested quantile (NULL for a series without values).
+    """
+    keys = list(spec.keys)
+    v = F.col(value)
+    vals = df.filter(v.isNotNull() & ~F.isnan(v)).select(*keys, v.cast("double").alias("_v"))
+    bounds = vals.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_m"))
+    vals = attach(vals, bounds, keys, "inner")
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(value_blocks))
+    block = F.when(
+        F.col("_hi") > F.col("_lo"),
+        F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("long"), F.lit(value_blocks - 1)),
+    ).otherwise(F.lit(0).cast("long"))
+    vals = vals.withColumn("_vb", block)
+    counts = vals.groupBy(*keys, "_vb").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.select(
+        *keys,
+        "_vb",
+        F.coalesce(
+            F.sum("_c").over(Window.partitionBy(*keys).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    ranked = attach(vals, offsets, keys + ["_vb"], "inner")
+    ranked = ranked.withColumn(
+        "_r", F.col("_off") + F.row_number().over(Window.partitionBy(*keys, "_vb").orderBy("_v")) - 1
+    )
+    pos = [F.lit(float(q)) * (F.col("_m") - 1).cast("double") for q in qs]
+    wanted = F.lit(False)
+    for p in pos:
+        wanted = wanted | (F.col("_r") == F.floor(p)) | (F.col("_r") == F.ceil(p))
+    picked = ranked.filter(wanted)
+    aggs = []
+    for j, p in enumerate(pos):
+        aggs.append(F.max(F.when(F.col("_r") == F.floor(p), F.col("_v"))).alias(f"_a{j}"))
+        aggs.append(F.max(F.when(F.col("_r") == F.ceil(p), F.col("_v"))).alias(f"_b{j}"))
+        aggs.append(F.first(p).alias(f"_p{j}"))
+    per = picked.groupBy(*keys).agg(*aggs)
+    out = [
+        (F.col(f"_a{j}") + (F.col(f"_p{j}") - F.floor(f"_p{j}")) * (F.col(f"_b{j}") - F.col(f"_a{j}"))).alias(f"q{j}")
+        for j in range(len(qs))
+    ]
+    names = df.select(*keys).distinct()
+    return names.join(per.select(*keys, *out), keys, "left")

@@ -21,10 +21,16 @@ APPROX_ACCURACY = 10_000
 def quantile_cap(df: DataFrame, spec: SeriesSpec, q: float = 0.99, exact: bool = True) -> DataFrame:
     """Per series: ``cap`` = the q-quantile of its non-null values.
 
-    ``exact`` uses linear interpolation between order statistics and holds the
-    series' distinct values in one buffer; the approximate sketch returns one
-    of the values within 1 / APPROX_ACCURACY of the rank and has bounded memory.
+    ``exact`` uses linear interpolation between order statistics; it holds a
+    series' distinct values in one buffer, or, with a block plan in the spec,
+    ranks them in value blocks over many tasks. The approximate sketch returns
+    one of the values within 1 / APPROX_ACCURACY of the rank and has bounded
+    memory.
     """
+    if exact and spec.blocks is not None:
+        from netpulse.operators import blocked
+
+        return blocked.exact_quantiles(df, spec, spec.value_col, [q]).withColumnRenamed("q0", "cap")
     v = F.col(spec.value_col)
     cap = F.percentile(v, q) if exact else F.percentile_approx(v, q, APPROX_ACCURACY)
     return df.groupBy(*spec.keys).agg(cap.cast("double").alias("cap"))

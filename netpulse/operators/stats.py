@@ -38,15 +38,21 @@ def summary_stats(df: DataFrame, spec: SeriesSpec, exact: bool = True) -> DataFr
     """min, max, mean, median, sample std (0 for one value), p95 and p99."""
     v = F.col(spec.value_col)
     qs = [0.5, 0.95, 0.99]
+    blocked_exact = exact and spec.blocks is not None
     pct = F.percentile(v, qs) if exact else F.percentile_approx(v, qs, APPROX_ACCURACY)
     out = df.groupBy(*spec.keys).agg(
         F.count(v).alias("n"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.avg(v).alias("mean"),
-        pct.alias("_q"),
+        *([] if blocked_exact else [pct.alias("_q")]),
         F.stddev_samp(v).alias("_std"),
     )
+    if blocked_exact:
+        from netpulse.operators import blocked
+
+        q = blocked.exact_quantiles(df, spec, spec.value_col, qs)
+        out = out.join(q.select(*spec.keys, F.array("q0", "q1", "q2").alias("_q")), list(spec.keys), "left")
     std = F.when(F.col("n") == 1, F.lit(0.0)).otherwise(F.col("_std"))
     return out.select(
         *spec.keys,

@@ -145,7 +145,7 @@ def _preprocess_backbone_blocked(
     from netpulse.operators.series import attach
 
     v = spec.value_col
-    capped = attach(df, quantile_cap(df, spec, q).withColumnRenamed("cap", "_cap"), spec.keys)
+    capped = attach(df, quantile_cap(df, spec.with_blocks(plan), q).withColumnRenamed("cap", "_cap"), spec.keys)
     out = capped.withColumn(v, clip_upper(F.col(v), F.col("_cap"))).drop("_cap")
     out = log1p_transform(out, v)
     out = blocked.positions(out, spec, plan, "_i", "_n")

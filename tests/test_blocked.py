@@ -62,7 +62,7 @@ def test_blocked_counter_rates_equal_the_plain_ones(spark, odd):
 
 
 BLOCKED_JOBS = [
-    "sort_by_time", "chrono_split", "stride_downsample", "rolling_mean", "rolling_std", "first_diff",
+    "summary_stats", "quantile_clip", "sort_by_time", "chrono_split", "stride_downsample", "rolling_mean", "rolling_std", "first_diff",
     "lag_features", "drop_lag_warmup", "trend_index", "fill_missing", "median_interval", "future_timestamps",
     "last_value_baseline", "test_sequences", "validation_split", "minmax_scale", "preprocess_default",
     "align_features", "counter_rates", "counter_rates_reset_safe", "interface_hourly_profile",
@@ -92,3 +92,16 @@ def test_blocked_backbone_preset_equals_the_plain_one(spark, sf001):
     got = preprocess_backbone(series_rows, MATRIX_SPEC, blocks=blocked.BlockPlan(block_seconds=3600, group_rows=100))
     assert got.columns == plain.columns
     assert_same(_sorted(got, "network", "file_name"), _sorted(plain, "network", "file_name"), tol=1e-9)
+
+
+def test_exact_quantiles_in_value_blocks_match_percentile(spark, odd):
+    from pyspark.sql import functions as F
+
+    df = read_rate_samples(spark, odd)
+    qs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
+    got = blocked.exact_quantiles(df, RATE_SPEC, "total_bytes_per_sec", qs, value_blocks=7).orderBy("dataset").collect()
+    want = df.groupBy("dataset").agg(F.percentile("total_bytes_per_sec", qs).alias("p")).orderBy("dataset").collect()
+    for g, w in zip(got, want):
+        for j in range(len(qs)):
+            a, b = g[f"q{j}"], w.p[j]
+            assert abs(a - b) <= 1e-9 * max(1.0, abs(b)), (j, a, b)

@@ -437,7 +437,8 @@ FROM rate_samples GROUP BY dataset"""
 
 def describe_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of each rate column per dataset."""
-    return stats.describe_columns(rates(spark, data_dir), SPEC, RATE_COLUMNS)
+    df = rates(spark, data_dir)
+    return stats.describe_columns(df, sized(df), RATE_COLUMNS)
 
 
 DESCRIBE_TRAFFIC_SQL = RATES_CTE + "\n" + "\nUNION ALL\n".join(
@@ -567,7 +568,8 @@ FROM e LEFT JOIN c USING (dataset, bin)"""
 
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers at 1.5 IQR and outlier counts of total traffic per dataset."""
-    return stats.boxplot_stats(rates(spark, data_dir), SPEC)
+    df = rates(spark, data_dir)
+    return stats.boxplot_stats(df, sized(df))
 
 
 BOXPLOT_STATS_SQL = RATES_CTE + """,

@@ -73,6 +73,7 @@ def describe_columns(df: DataFrame, spec: SeriesSpec, columns: Sequence[str]) ->
     One aggregate over all columns, then one row per column, so the input is
     not multiplied before the shuffle.
     """
+    blocked_q = spec.blocks is not None
     aggs = []
     for c in columns:
         v = F.col(c)
@@ -81,10 +82,16 @@ def describe_columns(df: DataFrame, spec: SeriesSpec, columns: Sequence[str]) ->
             F.avg(v).alias(f"{c}__mean"),
             F.stddev_samp(v).alias(f"{c}__std"),
             F.min(v).alias(f"{c}__min"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
+            *([] if blocked_q else [F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q")]),
             F.max(v).alias(f"{c}__max"),
         ]
     wide = df.groupBy(*spec.keys).agg(*aggs)
+    if blocked_q:
+        from netpulse.operators import blocked
+
+        for c in columns:
+            q = blocked.exact_quantiles(df, spec, c, [0.25, 0.5, 0.75])
+            wide = wide.join(q.select(*spec.keys, F.array("q0", "q1", "q2").alias(f"{c}__q")), list(spec.keys), "left")
     rows = F.array(
         *[
             F.struct(
@@ -198,12 +205,19 @@ def boxplot_stats(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier counts."""
     v = F.col(spec.value_col)
     vals = df.filter(v.isNotNull())
-    quart = vals.groupBy(*spec.keys).agg(F.percentile(v, [0.25, 0.5, 0.75]).alias("_q")).select(
-        *spec.keys,
-        F.col("_q")[0].cast("double").alias("q1"),
-        F.col("_q")[1].cast("double").alias("median"),
-        F.col("_q")[2].cast("double").alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    if spec.blocks is not None:
+        from netpulse.operators import blocked
+
+        quart = blocked.exact_quantiles(vals, spec, spec.value_col, [0.25, 0.5, 0.75]).filter(F.col("q0").isNotNull())
+        quart = quart.select(*spec.keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    else:
+        quart = vals.groupBy(*spec.keys).agg(F.percentile(v, [0.25, 0.5, 0.75]).alias("_q")).select(
+            *spec.keys,
+            F.col("_q")[0].cast("double").alias("q1"),
+            F.col("_q")[1].cast("double").alias("median"),
+            F.col("_q")[2].cast("double").alias("q3"),
+        )
+    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = attach(vals.select(*spec.keys, v.alias("_v")), quart, spec.keys, "inner")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")

@@ -62,7 +62,7 @@ def test_blocked_counter_rates_equal_the_plain_ones(spark, odd):
 
 
 BLOCKED_JOBS = [
-    "summary_stats", "quantile_clip", "sort_by_time", "chrono_split", "stride_downsample", "rolling_mean", "rolling_std", "first_diff",
+    "summary_stats", "quantile_clip", "boxplot_stats", "describe_traffic", "sort_by_time", "chrono_split", "stride_downsample", "rolling_mean", "rolling_std", "first_diff",
     "lag_features", "drop_lag_warmup", "trend_index", "fill_missing", "median_interval", "future_timestamps",
     "last_value_baseline", "test_sequences", "validation_split", "minmax_scale", "preprocess_default",
     "align_features", "counter_rates", "counter_rates_reset_safe", "interface_hourly_profile",

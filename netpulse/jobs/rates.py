@@ -867,5 +867,7 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_report_cli(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text report of every dataset, with z-score anomalies over the raw rates."""
-    scored = cut_lineage(anomalies.zscore_anomalies(rates(spark, data_dir), SPEC))
-    return traffic_report(scored, SPEC)
+    raw = rates(spark, data_dir)
+    spec = sized(raw)
+    scored = cut_lineage(anomalies.zscore_anomalies(raw, spec))
+    return traffic_report(scored, spec)

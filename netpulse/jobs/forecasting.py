@@ -88,6 +88,26 @@ def prepared_run(
     return run
 
 
+# Series with more training windows than this train data-parallel over blocks.
+LONG_SERIES_SAMPLES = 1_000_000
+
+
+def _train(spark: SparkSession, prepared: DataFrame, feats, L: int, seed: int) -> DataFrame:
+    """One model per dataset; datasets too long for one task train data-parallel."""
+    long = (
+        prepared.groupBy("dataset").agg(F.max("n_train").alias("n_train"))
+        .filter(F.col("n_train") - F.lit(L) > F.lit(LONG_SERIES_SAMPLES))
+        .select("dataset")
+    )
+    long_keys = long.collect()
+    if not long_keys:
+        return modeling.train_models(prepared, SPEC, feats, L=L, seed=seed)
+    names = spark.createDataFrame([tuple(r) for r in long_keys], long.schema)
+    short = modeling.train_models(prepared.join(F.broadcast(names), "dataset", "left_anti"), SPEC, feats, L=L, seed=seed)
+    big = modeling.train_models_parallel(prepared.join(F.broadcast(names), "dataset", "left_semi"), SPEC, feats, L=L, seed=seed)
+    return short.unionByName(big)
+
+
 def model_run(
     spark: SparkSession,
     data_dir: str,
@@ -107,7 +127,7 @@ def model_run(
     run = prepared_run(spark, data_dir, test_size, out_dir)
     feats = run.feature_cols
     prepared = spark.read.parquet(run.prepared)
-    models = modeling.train_models(prepared, SPEC, feats, L=L, seed=seed)
+    models = _train(spark, prepared, feats, L, seed)
     # Datasets the preset left empty still get a row, marked too short.
     names = read_rate_samples(spark, data_dir).select("dataset").distinct()
     models = names.join(models, "dataset", "left").select(

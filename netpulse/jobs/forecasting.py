@@ -77,10 +77,12 @@ def prepared_run(
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), test_size)
     if out_dir is None and key in _PREPARED:
         return _PREPARED[key]
-    processed = processed_rates(spark, data_dir)
+    raw = read_rate_samples(spark, data_dir)
+    spec = SPEC.with_blocks(choose_blocks(raw, SPEC))
+    processed = preprocess_default(raw, spec)
     feats = tuple(modeling.select_features(processed.schema, SPEC))
     run = ModelRun(out_dir or run_dir(spark, "models"), feats)
-    prepared = modeling.prepare_rows(processed, SPEC, feats, test_size)
+    prepared = modeling.prepare_rows(processed, spec, feats, test_size)
     prepared.write.mode("overwrite").parquet(run.prepared)
     prepared = spark.read.parquet(run.prepared)
     modeling.scaler_table(prepared, SPEC, feats).write.mode("overwrite").parquet(run.scalers)

@@ -335,7 +335,7 @@ SELECT dataset, rank::INT AS rank, line_no, "timestamp", value, z_score FROM (
 def hourly_anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dataset and hour of day: traffic mean, spread, peak and anomaly count.
 
-    Anomalies are judged against the whole dataset, then counted per hour.
+    Anomalies are decided against the whole dataset, then counted per hour.
     """
     scored = anomalies.zscore_anomalies(rates(spark, data_dir), SPEC)
     out = stats.hourly_profile(scored, SPEC, anomalies=True)

@@ -100,3 +100,30 @@ def test_backbone_preset_matches_pandas(spark, sf001):
             assert list(got[c]) == list(want[c]), c
         else:
             assert np.allclose(got[c].astype(float), want[c].astype(float), rtol=1e-9, atol=1e-12), c
+
+
+def test_sliding_sequences_are_the_rows_before_each_label(spark, odd, monkeypatch):
+    from netpulse.operators import blocked
+
+    L = 24
+    raw = rates.rates(spark, odd).toPandas()
+    raw["_null_ts"] = raw["timestamp"].isna()
+    raw = raw.sort_values(["dataset", "_null_ts", "timestamp", "line_no"])
+    feats = rates.SEQUENCE_FEATURES
+    for forced in (False, True):
+        if forced:
+            monkeypatch.setattr(blocked, "SERIES_ROWS_LIMIT", 0)
+            monkeypatch.setattr(blocked, "DEFAULT_PLAN", blocked.BlockPlan(block_seconds=60, group_rows=500))
+        got = rates.sliding_sequences(spark, odd, L).toPandas()
+        for name, rows in raw.groupby("dataset", sort=False):
+            X = rows[feats].astype(float).to_numpy()
+            y = rows["total_bytes_per_sec"].to_numpy(dtype=float)
+            mine = got[got.dataset == name].sort_values("j")
+            assert list(mine["j"]) == list(range(len(rows) - L))
+            for _, s in mine.iloc[[0, len(mine) // 3, len(mine) - 1]].iterrows():
+                j = int(s["j"])
+                want = X[j : j + L]
+                have = np.array([[np.nan if v is None else v for v in r] for r in s["x"]], dtype=float)
+                assert np.allclose(have, want, equal_nan=True)
+                assert (np.isnan(y[j + L]) and (s["y"] is None or np.isnan(s["y"]))) or math.isclose(s["y"], y[j + L])
+                assert s["label_line_no"] == rows["line_no"].iloc[j + L]

@@ -148,6 +148,21 @@ def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomal
             F.max(F.when(flag, F.col(v))).alias("anomaly_max"),
         )
         parts.append(an)
+        if "z_score" in df.columns:
+            first = stats.first_k_flagged(df, spec, "is_anomaly", anomaly_samples)
+            parts.append(
+                first.groupBy(*keys).agg(
+                    F.array_sort(F.collect_list(F.struct("rank", spec.time_col, v, "z_score"))).alias("_s")
+                ).select(
+                    *keys,
+                    F.transform(
+                        "_s",
+                        lambda x: F.struct(
+                            x[spec.time_col].alias("timestamp"), x[v].alias("value"), x["z_score"].alias("z_score")
+                        ),
+                    ).alias("anomaly_samples"),
+                )
+            )
     names = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     out = _join_all(names, parts, keys)
     lines = [
@@ -165,5 +180,12 @@ def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomal
     ]
     if "anomaly_count" in out.columns:
         lines.append(F.concat(F.lit("anomalies: "), F.col("anomaly_count").cast("string"), F.lit(" ("), _fmt(F.col("anomaly_percent")), F.lit("%)")))
+    if "anomaly_samples" in out.columns:
+        def sample(x):
+            return F.concat(
+                F.lit("  "), x["timestamp"].cast("string"), F.lit("  "), _fmt(x["value"]), F.lit("  z="), _fmt(x["z_score"])
+            )
+
+        lines.append(F.coalesce(F.array_join(F.transform("anomaly_samples", sample), "\n"), F.lit("")))
     return out.withColumn("report", F.concat_ws("\n", *lines))
 

@@ -91,6 +91,9 @@ def spread_for_parsing(files: DataFrame) -> DataFrame:
     document in one task; a large one already has enough splits and is left
     as it is, without a shuffle.
     """
+    from netpulse.session import ship_package
+
+    ship_package(files.sparkSession)
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
         return files.repartition(cores, "file_path" if "file_path" in files.columns else "file_name")

@@ -197,7 +197,7 @@ def histogram(df: DataFrame, spec: SeriesSpec, bins: int = 50) -> DataFrame:
         edge(F.col("bin")).alias("lower"),
         edge(F.col("bin") + 1).alias("upper"),
     ).withColumn("mid", (F.col("lower") + F.col("upper")) / 2.0)
-    out = grid.join(counts, on=list(spec.keys) + ["bin"], how="left")
+    out = attach(grid, counts, list(spec.keys) + ["bin"], "left")
     return out.select(*spec.keys, "bin", "lower", "upper", "mid", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 

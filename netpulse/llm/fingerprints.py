@@ -19,7 +19,7 @@ SAMPLES = 64
 #: Samples that one pass over a word draws; more would outgrow what the JVM compiles.
 DRAWN_AT_ONCE = 8
 #: The gamma variates take so many equally likely values.
-QUANTILES = 1024
+QUANTILES = 256
 
 
 def gamma_quantiles(n: int = QUANTILES) -> list[float]:
@@ -50,11 +50,11 @@ def words(text: Column) -> Column:
 def _candidate(drawn: Column, weight: str, scale: Column, rank: Column) -> Column:
     """What a word offers for one sample: its value in the high bits, its sign in the low 16.
 
-    ``drawn`` is the word's random number for the sample: ten bits each choose
+    ``drawn`` is the word's random number for the sample: eight bits each choose
     the gamma variates, 28 are the uniform shift, and 16 go into the sign.
     """
     r = scale[drawn.bitwiseAND(F.lit(QUANTILES - 1)).cast("int")]
-    log_c = rank[F.shiftrightunsigned(drawn, 10).bitwiseAND(F.lit(QUANTILES - 1)).cast("int")]
+    log_c = rank[F.shiftrightunsigned(drawn, 8).bitwiseAND(F.lit(QUANTILES - 1)).cast("int")]
     shift = F.shiftrightunsigned(drawn, 20).bitwiseAND(F.lit((1 << 28) - 1)).cast("double") * 2.0**-28
     level = F.floor(F.col(weight) / r + shift)
     value = log_c - r * (level - shift + 1.0)

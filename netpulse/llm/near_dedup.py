@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.llm.components import connected_components
-from netpulse.llm.tables import map_arrow, read_table, stored
+from netpulse.llm.tables import likely_among, map_arrow, read_table, stored
 from netpulse.llm.words import mix, shingle_hashes, word_hashes
 
 SIGNATURE_BYTES = 80
@@ -143,7 +143,8 @@ def near_duplicate_groups(
 
     keyed = firsts.select("doc", F.explode(chunk_keys("signature", per_cent / 100)).alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    hints = keyed.join(shared.select("key", "first"), "key").where("doc > first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
+    shared = stored(shared.select("key", "first"), "shared-keys")
+    hints = likely_among(keyed, "key", shared.select("key")).join(shared, "key").where("doc > first").select(F.col("first").alias("a"), F.col("doc").alias("b"))
     families = connected_components(hints.distinct()).withColumnRenamed("node", "doc").join(firsts.select("doc", "size"), "doc")
     families = stored(families.withColumnRenamed("component", "family"), "families")
 
@@ -151,7 +152,7 @@ def near_duplicate_groups(
     placed = families.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least("block", k).alias("i"), F.greatest("block", k).alias("j")))
     tasks = placed.select("doc", "family", F.explode(others).alias("pair"))
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(placed.select("doc").distinct(), "doc", "left_semi")
+    texts = likely_among(docs.select(F.col("doc_id").alias("doc"), "text"), "doc", families.select("doc"))
 
     def confirm(table: pa.Table) -> pa.Table:
         ids = table["doc"].to_numpy()

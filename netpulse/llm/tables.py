@@ -38,3 +38,26 @@ def hash_fraction(key: Column, seed: int) -> Column:
 def held_out(key: Column) -> Column:
     """True for the fifth of the ids that no model learns from."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 5 == 0
+
+
+#: Words of a membership bitmap, 64 bits each: 2 MB, however many values it stands for.
+BITMAP_WORDS = 1 << 18
+
+
+def likely_among(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``df`` without most of the rows whose ``column`` is not in the one column of ``values``.
+
+    Comes before a join that would shuffle all of ``df`` to keep a small part.
+    Every row with a match stays, and so do some without. What is broadcast is
+    a bitmap of hashes with a fixed size.
+    """
+    def word(c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(BITMAP_WORDS)).cast("int")
+
+    def bit(c: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(F.xxhash64(c), 40).bitwiseAND(F.lit(63)).cast("int"))
+
+    value = F.col(values.columns[0])
+    bitmap = values.groupBy(word(value).alias("_word")).agg(F.bit_or(bit(value)).alias("_bits"))
+    joined = df.withColumn("_word", word(F.col(column))).join(F.broadcast(bitmap), "_word")
+    return joined.where(F.col("_bits").bitwiseAND(bit(F.col(column))) != 0).select(*df.columns)

@@ -70,7 +70,9 @@ def fingerprint_texts(df: DataFrame, keys: list[str], texts: list[str], samples:
     keys, nothing is shuffled again.
     """
     lists = [F.coalesce(words(F.col(t)), F.array().cast("array<string>")) for t in texts]
-    sized = df.select(*keys, F.concat(*lists).alias("all_words"), *[F.size(x).alias(f"size_{k}") for k, x in enumerate(lists)])
+    names, keys = keys, [f"_key_{k}" for k in range(len(keys))]
+    renamed = [F.col(name).alias(key) for name, key in zip(names, keys, strict=True)]
+    sized = df.select(*renamed, F.concat(*lists).alias("all_words"), *[F.size(x).alias(f"size_{k}") for k, x in enumerate(lists)])
     flat = sized.select(*keys, *[f"size_{k}" for k in range(len(texts))], F.posexplode("all_words").alias("word_at", "word")).where("word != ''")
     counts, start = [], F.lit(0)
     for k in range(len(texts)):
@@ -90,8 +92,9 @@ def fingerprint_texts(df: DataFrame, keys: list[str], texts: list[str], samples:
     def signs(k: int) -> Column:
         return F.array(*[F.col(f"s_{k}_{j}").bitwiseAND(F.lit(0xFFFF)).cast("int") for j in range(DRAWN_AT_ONCE)])
 
-    parts = least.groupBy(*keys).agg(*[F.sort_array(F.collect_list(F.when(F.col(f"s_{k}_0").isNotNull(), F.struct("round", signs(k).alias("signs"))))).alias(t) for k, t in enumerate(texts)])
-    return parts.select(*keys, *[F.when(F.size(t) > 0, F.flatten(F.col(t)["signs"])).alias(t) for t in texts])
+    parts = least.groupBy(*keys).agg(*[F.sort_array(F.collect_list(F.when(F.col(f"s_{k}_0").isNotNull(), F.struct("round", signs(k).alias("signs"))))).alias(f"_text_{k}") for k in range(len(texts))])
+    back = [F.col(key).alias(name) for name, key in zip(names, keys, strict=True)]
+    return parts.select(*back, *[F.when(F.size(f"_text_{k}") > 0, F.flatten(F.col(f"_text_{k}")["signs"])).alias(t) for k, t in enumerate(texts)])
 
 
 def likeness(a: Column, b: Column) -> Column:

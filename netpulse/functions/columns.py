@@ -73,14 +73,16 @@ def pearson(a: str | Column, b: str | Column) -> Column:
     """Pearson r over the rows where both sides are non-null.
 
     ``corr`` raises on a constant column under ANSI mode. The regression sums
-    give the same value; their centred sums of squares are exactly zero when a
-    side is constant over those rows (the running mean never moves), which is
-    where r is NULL.
+    give the same value. r is NULL when a side is constant over those rows,
+    which its minimum and maximum tell: merged partial sums of squares of equal
+    values are not always exactly zero.
     """
     a, b = col_of(a), col_of(b)
     sxx, syy, sxy = F.regr_sxx(b, a), F.regr_syy(b, a), F.regr_sxy(b, a)
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((F.regr_count(b, a) >= 2) & (sxx > 0) & (syy > 0), r)
+    both_a, both_b = F.when(b.isNotNull(), a), F.when(a.isNotNull(), b)
+    varies = (F.min(both_a) < F.max(both_a)) & (F.min(both_b) < F.max(both_b))
+    return F.when((F.regr_count(b, a) >= 2) & varies & (sxx > 0) & (syy > 0), r)
 
 
 def zero_of(data_type) -> Column | None:

@@ -10,7 +10,7 @@ reused by the scoring and forecasting jobs, so the training runs once.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,8 @@ class ModelRun:
 
     root: str
     feature_cols: tuple[str, ...]
+    #: Folder of the models; other settings over the same prepared rows have their own.
+    store: str = ""
 
     @property
     def prepared(self) -> str:
@@ -43,11 +45,11 @@ class ModelRun:
 
     @property
     def models(self) -> str:
-        return os.path.join(self.root, "models")
+        return os.path.join(self.store or self.root, "models")
 
     @property
     def metrics(self) -> str:
-        return os.path.join(self.root, "metrics")
+        return os.path.join(self.store or self.root, "metrics")
 
     @property
     def scalers(self) -> str:
@@ -74,7 +76,7 @@ def prepared_run(
 ) -> ModelRun:
     """Preprocess, choose features, split and scale once per session: writes
     ``prepared`` (scaled 2-D model rows) and ``scalers`` below ``out_dir``."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), test_size)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), test_size, _source_version(spark, data_dir))
     if out_dir is None and key in _PREPARED:
         return _PREPARED[key]
     raw = read_rate_samples(spark, data_dir)
@@ -90,24 +92,10 @@ def prepared_run(
     return run
 
 
-# Series with more training windows than this train data-parallel over blocks.
-LONG_SERIES_SAMPLES = 1_000_000
-
-
-def _train(spark: SparkSession, prepared: DataFrame, feats, L: int, seed: int) -> DataFrame:
-    """One model per dataset; datasets too long for one task train data-parallel."""
-    long = (
-        prepared.groupBy("dataset").agg(F.max("n_train").alias("n_train"))
-        .filter(F.col("n_train") - F.lit(L) > F.lit(LONG_SERIES_SAMPLES))
-        .select("dataset")
-    )
-    long_keys = long.collect()
-    if not long_keys:
-        return modeling.train_models(prepared, SPEC, feats, L=L, seed=seed)
-    names = spark.createDataFrame([tuple(r) for r in long_keys], long.schema)
-    short = modeling.train_models(prepared.join(F.broadcast(names), "dataset", "left_anti"), SPEC, feats, L=L, seed=seed)
-    big = modeling.train_models_parallel(prepared.join(F.broadcast(names), "dataset", "left_semi"), SPEC, feats, L=L, seed=seed)
-    return short.unionByName(big)
+def _source_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes when the rate table's files do, so stored runs of older data are not reused."""
+    files = spark.read.parquet(f"{data_dir}/rate_samples.parquet").select("_metadata.file_path", "_metadata.file_modification_time")
+    return tuple(files.agg(F.max("file_modification_time").cast("string"), F.count("*"), F.approx_count_distinct("file_path")).first())
 
 
 def model_run(
@@ -123,13 +111,14 @@ def model_run(
     Writes ``prepared`` (scaled 2-D model rows), ``scalers`` and ``models``
     below ``out_dir`` (default: the prepared run's folder).
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), L, seed, test_size)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), L, seed, test_size, _source_version(spark, data_dir))
     if out_dir is None and key in _RUNS:
         return _RUNS[key]
     run = prepared_run(spark, data_dir, test_size, out_dir)
+    run = replace(run, store=os.path.join(run.root, f"length-{L}-seed-{seed}"))
     feats = run.feature_cols
     prepared = spark.read.parquet(run.prepared)
-    models = _train(spark, prepared, feats, L, seed)
+    models = modeling.train_models(prepared, SPEC, feats, L=L, seed=seed)
     # Datasets the preset left empty still get a row, marked too short.
     names = read_rate_samples(spark, data_dir).select("dataset").distinct()
     models = names.join(models, "dataset", "left").select(
@@ -141,7 +130,7 @@ def model_run(
             for c in models.columns if c != "dataset"
         ],
     )
-    save_models(models, run.root)
+    save_models(models, run.store)
     _RUNS[key] = run
     return run
 
@@ -189,8 +178,9 @@ def lstm_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """One two-layer LSTM per dataset with early stopping; the stored model rows' summary."""
     run = model_run(spark, data_dir)
     models = spark.read.parquet(run.models)
+    trained = F.col("status") == "ok"
     return models.select(
-        "dataset", "status", "n_train", "n_val", "n_weights", "epochs_run", "best_val_loss", "history"
+        "dataset", "status", *[F.when(trained, F.col(c)).alias(c) for c in ("n_train", "n_val")], "n_weights", "epochs_run", "best_val_loss", "history"
     )
 
 
@@ -249,6 +239,14 @@ def forecast_bands_from_models(spark: SparkSession, data_dir: str, simulations:
     return evaluation.forecast_bands(mc_forecast(spark, data_dir, simulations), ["dataset"])
 
 
+def _store_metrics(spark: SparkSession, run: ModelRun) -> None:
+    """Score the test windows of a run's models and store their metrics beside them."""
+    models = spark.read.parquet(run.models)
+    scored = modeling.score_test_windows(spark.read.parquet(run.prepared), models, SPEC)
+    metrics = evaluation.regression_metrics(scored, ["dataset"])
+    models.select("dataset", "model_name").join(metrics, "dataset", "left").write.mode("overwrite").parquet(run.metrics)
+
+
 def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train one model per dataset, score its test split and store model, scalers and metrics.
 
@@ -256,11 +254,8 @@ def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | No
     test metrics in original units (also written as ``metrics``).
     """
     run = model_run(spark, data_dir, out_dir=out_dir)
-    prepared = spark.read.parquet(run.prepared)
     models = spark.read.parquet(run.models)
-    scored = modeling.score_test_windows(prepared, models, SPEC)
-    metrics = evaluation.regression_metrics(scored, ["dataset"])
-    models.select("dataset", "model_name").join(metrics, "dataset", "left").write.mode("overwrite").parquet(run.metrics)
+    _store_metrics(spark, run)
     stored = spark.read.parquet(run.metrics)
     out = models.select("dataset", "model_name", "status", "n_train", "n_val", "epochs_run", "feature_cols").join(
         stored.drop("model_name"), "dataset", "left"
@@ -272,15 +267,14 @@ def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored model table loaded back: settings, scalers and training summary per dataset,
-    with test metrics when they were stored."""
+    """The stored model table loaded back: settings, scalers and training summary and test metrics per dataset."""
     run = model_run(spark, data_dir)
-    models = load_models(spark, run.root)
-    metrics = [c for c in ("mse", "rmse", "mae", "r2") if c in models.columns]
+    _store_metrics(spark, run)
+    models = load_models(spark, run.store)
     return models.select(
         "dataset", "model_name", "model_type", "status", "seed", "sequence_length", "units", "dropout",
         "n_weights", F.size("weights").alias("stored_weights"), "feature_cols", "feature_min", "feature_max",
-        "target_min", "target_max", "target_transform", "epochs_run", "best_val_loss", *metrics,
+        "target_min", "target_max", "target_transform", "epochs_run", "best_val_loss", "mse", "rmse", "mae", "r2",
     )
 
 

@@ -113,10 +113,9 @@ def with_halo(df: DataFrame, spec: SeriesSpec, plan: BlockPlan, h: int, i: str =
     The copies come from one ``explode`` over each row's target groups, so the
     input is read once.
     """
-    if h > plan.group_rows:
-        raise ValueError("group_rows must be at least the longest look-back")
-    g = _group(plan, i)
-    tail = (F.col(i) % F.lit(int(plan.group_rows))) >= F.lit(int(plan.group_rows) - h)
+    size = max(int(plan.group_rows), h)  # a group holds at least the longest look-back
+    g = F.floor(F.col(i) / F.lit(size)).cast("long")
+    tail = (F.col(i) % F.lit(size)) >= F.lit(size - h)
     targets = F.when(tail & F.lit(h > 0), F.array(g, g + 1)).otherwise(F.array(g))
     out = df.withColumn("_own", g).withColumn("_g", F.explode(targets))
     return out.withColumn("_halo", F.col("_g") != F.col("_own")).drop("_own")

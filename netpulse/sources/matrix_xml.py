@@ -79,7 +79,7 @@ def xml_cells(content: pd.Series) -> pd.Series:
 
 def cell_value(text: Column) -> Column:
     """The cell's trimmed text as a finite double, NULL when it is not a number."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     num = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
     return F.when(~F.isnan(num) & (F.abs(num) < F.lit(float("inf"))), num)
 

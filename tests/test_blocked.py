@@ -41,14 +41,6 @@ def test_blocked_default_preset_equals_the_plain_one(spark, odd):
     assert_same(_sorted(got, "dataset", "line_no"), _sorted(plain, "dataset", "line_no"), tol=1e-9)
 
 
-def test_halo_needs_groups_as_long_as_the_lookback(spark, odd):
-    import pytest
-
-    df = series.with_position(read_rate_samples(spark, odd), RATE_SPEC)
-    with pytest.raises(ValueError):
-        blocked.with_halo(df, RATE_SPEC, blocked.BlockPlan(group_rows=100), 1440)
-
-
 def test_blocked_counter_rates_equal_the_plain_ones(spark, odd):
     from netpulse.operators.counters import counter_rates
     from netpulse.sources.tables import read_counter_snapshots

@@ -10,12 +10,14 @@ reused by the scoring and forecasting jobs, so the training runs once.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netpulse.models.lstm import LstmConfig
 from netpulse.operators import evaluation, modeling, series
 from netpulse.operators.sequences import split_label
 from netpulse.plans.preprocess import choose_blocks, preprocess_default
@@ -59,9 +61,9 @@ class ModelRun:
 _RUNS: dict[tuple, ModelRun] = {}
 
 
-def processed_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def processed_rates(spark: SparkSession, data_dir: str, datasets: Sequence[str] | None = None) -> DataFrame:
     """The default preset over every rate dataset (blocked when a dataset is very long)."""
-    raw = read_rate_samples(spark, data_dir)
+    raw = read_rate_samples(spark, data_dir, datasets)
     return preprocess_default(raw, SPEC, blocks=choose_blocks(raw, SPEC))
 
 
@@ -73,13 +75,14 @@ def prepared_run(
     data_dir: str,
     test_size: float = 0.2,
     out_dir: str | None = None,
+    datasets: Sequence[str] | None = None,
 ) -> ModelRun:
     """Preprocess, choose features, split and scale once per session: writes
     ``prepared`` (scaled 2-D model rows) and ``scalers`` below ``out_dir``."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), test_size, _source_version(spark, data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), test_size, _names_key(datasets), _source_version(spark, data_dir))
     if out_dir is None and key in _PREPARED:
         return _PREPARED[key]
-    raw = read_rate_samples(spark, data_dir)
+    raw = read_rate_samples(spark, data_dir, datasets)
     spec = SPEC.with_blocks(choose_blocks(raw, SPEC))
     processed = preprocess_default(raw, spec)
     feats = tuple(modeling.select_features(processed.schema, SPEC))
@@ -92,6 +95,10 @@ def prepared_run(
     return run
 
 
+def _names_key(datasets: Sequence[str] | None) -> tuple[str, ...] | None:
+    return None if datasets is None else tuple(sorted(datasets))
+
+
 def _source_version(spark: SparkSession, data_dir: str) -> tuple:
     """Changes when the rate table's files do, so stored runs of older data are not reused."""
     files = spark.read.parquet(f"{data_dir}/rate_samples.parquet").select("_metadata.file_path", "_metadata.file_modification_time")
@@ -105,22 +112,26 @@ def model_run(
     seed: int = modeling.DEFAULT_SEED,
     test_size: float = 0.2,
     out_dir: str | None = None,
+    datasets: Sequence[str] | None = None,
+    epochs: int = LstmConfig.epochs,
+    batch_size: int = LstmConfig.batch_size,
 ) -> ModelRun:
     """Prepare, train and store one model per dataset, once per session and settings.
 
     Writes ``prepared`` (scaled 2-D model rows), ``scalers`` and ``models``
-    below ``out_dir`` (default: the prepared run's folder).
+    below ``out_dir`` (default: the prepared run's folder). ``datasets`` names
+    those to work on, else all are. The jobs below pass their ``settings`` here.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), L, seed, test_size, _source_version(spark, data_dir))
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), L, seed, test_size, _names_key(datasets), epochs, batch_size, _source_version(spark, data_dir))
     if out_dir is None and key in _RUNS:
         return _RUNS[key]
-    run = prepared_run(spark, data_dir, test_size, out_dir)
-    run = replace(run, store=os.path.join(run.root, f"length-{L}-seed-{seed}"))
+    run = prepared_run(spark, data_dir, test_size, out_dir, datasets)
+    run = replace(run, store=os.path.join(run.root, f"length-{L}-seed-{seed}-epochs-{epochs}-batch-{batch_size}"))
     feats = run.feature_cols
     prepared = spark.read.parquet(run.prepared)
-    models = modeling.train_models(prepared, SPEC, feats, L=L, seed=seed)
+    models = modeling.train_models(prepared, SPEC, feats, L=L, seed=seed, cfg_overrides={"epochs": epochs, "batch_size": batch_size})
     # Datasets the preset left empty still get a row, marked too short.
-    names = read_rate_samples(spark, data_dir).select("dataset").distinct()
+    names = read_rate_samples(spark, data_dir, datasets).select("dataset").distinct()
     models = names.join(models, "dataset", "left").select(
         "dataset",
         *[
@@ -174,9 +185,9 @@ def training_status(spark: SparkSession, data_dir: str, L: int = modeling.DEFAUL
     )
 
 
-def lstm_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def lstm_train(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """One two-layer LSTM per dataset with early stopping; the stored model rows' summary."""
-    run = model_run(spark, data_dir)
+    run = model_run(spark, data_dir, **settings)
     models = spark.read.parquet(run.models)
     trained = F.col("status") == "ok"
     return models.select(
@@ -184,9 +195,9 @@ def lstm_train(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lstm_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def lstm_score(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """One-step predictions of each dataset's model for every test window."""
-    run = model_run(spark, data_dir)
+    run = model_run(spark, data_dir, **settings)
     prepared = spark.read.parquet(run.prepared)
     models = spark.read.parquet(run.models)
     return modeling.score_test_windows(prepared, models, SPEC)
@@ -196,9 +207,9 @@ def _forecast_times(prepared: DataFrame, steps: int) -> DataFrame:
     return evaluation.future_timestamps(prepared.select("dataset", "i", "timestamp"), SPEC.with_value("timestamp"), steps)
 
 
-def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = DEFAULT_STEPS) -> DataFrame:
+def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = DEFAULT_STEPS, **settings) -> DataFrame:
     """Each dataset's next ``steps`` values, each prediction fed back into the input window."""
-    run = model_run(spark, data_dir)
+    run = model_run(spark, data_dir, **settings)
     prepared = spark.read.parquet(run.prepared)
     models = spark.read.parquet(run.models)
     paths = modeling.forecast_paths(prepared, models, SPEC, steps=steps)
@@ -207,10 +218,10 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = DEFAULT_
     return out.select("dataset", "t", "timestamp", F.col("value").alias("predicted_traffic"))
 
 
-def forecast_with_lag_feedback(spark: SparkSession, data_dir: str, steps: int = DEFAULT_STEPS) -> DataFrame:
+def forecast_with_lag_feedback(spark: SparkSession, data_dir: str, steps: int = DEFAULT_STEPS, **settings) -> DataFrame:
     """Each dataset's next ``steps`` values, each prediction fed back as the newest
     lag of the target, with the calendar features moved on by the median step."""
-    run = model_run(spark, data_dir)
+    run = model_run(spark, data_dir, **settings)
     prepared = spark.read.parquet(run.prepared)
     models = spark.read.parquet(run.models)
     paths = modeling.forecast_paths(prepared, models, SPEC, steps=steps, feedback="lags")
@@ -225,18 +236,19 @@ def mc_forecast(
     simulations: int = DEFAULT_SIMULATIONS,
     steps: int = DEFAULT_STEPS,
     seed: int = modeling.DEFAULT_SEED,
+    **settings,
 ) -> DataFrame:
     """``simulations`` forecast paths per dataset with dropout on, for uncertainty bands."""
-    run = model_run(spark, data_dir)
+    run = model_run(spark, data_dir, **settings)
     prepared = spark.read.parquet(run.prepared)
     models = spark.read.parquet(run.models)
     paths = modeling.forecast_paths(prepared, models, SPEC, steps=steps, simulations=simulations, dropout=True, seed=seed)
     return paths.select("dataset", "sim", "t", "value")
 
 
-def forecast_bands_from_models(spark: SparkSession, data_dir: str, simulations: int = DEFAULT_SIMULATIONS) -> DataFrame:
+def forecast_bands_from_models(spark: SparkSession, data_dir: str, simulations: int = DEFAULT_SIMULATIONS, **settings) -> DataFrame:
     """Mean, spread and 90% band per step over the Monte-Carlo paths."""
-    return evaluation.forecast_bands(mc_forecast(spark, data_dir, simulations), ["dataset"])
+    return evaluation.forecast_bands(mc_forecast(spark, data_dir, simulations, **settings), ["dataset"])
 
 
 def _store_metrics(spark: SparkSession, run: ModelRun) -> None:
@@ -247,13 +259,13 @@ def _store_metrics(spark: SparkSession, run: ModelRun) -> None:
     models.select("dataset", "model_name").join(metrics, "dataset", "left").write.mode("overwrite").parquet(run.metrics)
 
 
-def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
     """Train one model per dataset, score its test split and store model, scalers and metrics.
 
     Returns per dataset: model name, status, sample counts, epochs and the
     test metrics in original units (also written as ``metrics``).
     """
-    run = model_run(spark, data_dir, out_dir=out_dir)
+    run = model_run(spark, data_dir, out_dir=out_dir, **settings)
     models = spark.read.parquet(run.models)
     _store_metrics(spark, run)
     stored = spark.read.parquet(run.metrics)
@@ -266,9 +278,9 @@ def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
-def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_store(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """The stored model table loaded back: settings, scalers and training summary and test metrics per dataset."""
-    run = model_run(spark, data_dir)
+    run = model_run(spark, data_dir, **settings)
     _store_metrics(spark, run)
     models = load_models(spark, run.store)
     return models.select(
@@ -284,6 +296,7 @@ def forecast_from_models(
     steps: int = DEFAULT_STEPS,
     out_dir: str | None = None,
     start: datetime = datetime(2024, 3, 18),
+    **settings,
 ) -> DataFrame:
     """Load each dataset's stored model, align and scale its features with the stored
     scaler, forecast recursively, unscale, time-stamp and write one CSV per dataset.
@@ -291,9 +304,9 @@ def forecast_from_models(
     Times continue each dataset at its median step; where that is undefined,
     one-minute steps from ``start`` are used. Returns the rows read back.
     """
-    run = model_run(spark, data_dir)
+    run = model_run(spark, data_dir, **settings)
     models = spark.read.parquet(run.models)
-    processed = processed_rates(spark, data_dir)
+    processed = processed_rates(spark, data_dir, settings.get("datasets"))
     feats = list(run.feature_cols)
     aligned = modeling.align_features(processed, feats, ["dataset", "line_no", "timestamp"])
     rows = series.with_series_count(series.with_position(aligned, SPEC), SPEC)

@@ -17,7 +17,7 @@ from netpulse.operators.sequences import sample_splits, sliding_windows
 from netpulse.plans.preprocess import preprocess_default as preset
 from netpulse.plans.report import analysis_report as report
 from netpulse.plans.report import traffic_report
-from netpulse.session import cut_lineage, run_dir
+from netpulse.session import run_dir, stored_copy
 from netpulse.sources.rate_files import write_csv, write_processed
 from netpulse.sources.tables import RATE_COLUMNS, RATE_SAMPLE_SCHEMA, read_rate_samples
 from netpulse.spec import RATE_SPEC
@@ -54,8 +54,8 @@ z AS (
 )"""
 
 
-def rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_rate_samples(spark, data_dir)
+def rates(spark: SparkSession, data_dir: str, datasets: Sequence[str] | None = None) -> DataFrame:
+    return read_rate_samples(spark, data_dir, datasets)
 
 
 def sized(df: DataFrame):
@@ -826,8 +826,7 @@ SELECT dataset, line_no, "timestamp", bytes_sent_per_sec, bytes_recv_per_sec, pa
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input columns chosen from the processed table's schema, in table order."""
-    raw = rates(spark, data_dir)
-    processed = preset(raw, sized(raw))
+    processed = preset(rates(spark, data_dir), SPEC)
     names = modeling.select_features(processed.schema, SPEC)
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
 
@@ -858,16 +857,16 @@ def align_features(spark: SparkSession, data_dir: str, feature_cols: Sequence[st
 ALIGN_FEATURES_SQL = "SELECT dataset, line_no, " + ", ".join(MODEL_FEATURES) + " FROM (" + PREPROCESS_DEFAULT_SQL + ")"
 
 
-def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard report of every processed dataset."""
-    raw = rates(spark, data_dir)
+def analysis_report(spark: SparkSession, data_dir: str, datasets: Sequence[str] | None = None) -> DataFrame:
+    """The dashboard report of every processed dataset, or of those named."""
+    raw = rates(spark, data_dir, datasets)
     spec = sized(raw)
-    return report(cut_lineage(preset(raw, spec)), spec)
+    return report(stored_copy(preset(raw, spec), "report-rows"), spec)
 
 
-def traffic_report_cli(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text report of every dataset, with z-score anomalies over the raw rates."""
-    raw = rates(spark, data_dir)
+def traffic_report_cli(spark: SparkSession, data_dir: str, datasets: Sequence[str] | None = None) -> DataFrame:
+    """The text report of every dataset or of those named, with z-score anomalies over the raw rates."""
+    raw = rates(spark, data_dir, datasets)
     spec = sized(raw)
-    scored = cut_lineage(anomalies.zscore_anomalies(raw, spec))
+    scored = stored_copy(anomalies.zscore_anomalies(raw, spec), "report-rows")
     return traffic_report(scored, spec)

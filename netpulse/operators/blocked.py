@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions import micros_since_epoch, zero_of
@@ -184,53 +184,51 @@ def fill_missing(df: DataFrame, spec: SeriesSpec, plan: BlockPlan, columns: Sequ
     return out.select(*exprs)
 
 
-def exact_quantiles(df: DataFrame, spec: SeriesSpec, value: str, qs: Sequence[float], value_blocks: int = 4096) -> DataFrame:
+#: Series up to this many values are ranked whole; in longer ones only the values near a wanted rank are.
+RANKED_WHOLE = 50_000
+#: Accuracy of the sketch that tells which values are near.
+SKETCH_ACCURACY = 10_000
+
+
+def exact_quantiles(df: DataFrame, spec: SeriesSpec, value: str, qs: Sequence[float], ranked_whole: int = RANKED_WHOLE) -> DataFrame:
     """Exact quantiles with linear interpolation, without one buffer per series.
 
-    Values are ranked in equal-width value blocks: per-(series, block) counts
-    give each block's first rank and a window over (series, block) ranks the
-    values inside it. The quantile at q sits between ranks floor(q(m - 1))
-    and ceil(q(m - 1)); only those rows are kept. Returns keys and one column
-    ``q<index>`` per requested quantile (NULL for a series without values).
+    A sketch brackets the ranks floor(q(m - 1)) and ceil(q(m - 1)) of each
+    quantile between two values. Values below a bracket are counted, and the
+    distinct values inside it are ranked, so neither outliers nor repeated
+    values gather rows in one task. Returns keys and one column ``q<index>``
+    per requested quantile (NULL for a series without values).
     """
-    keys = list(spec.keys)
-    v = F.col(value)
-    vals = df.filter(v.isNotNull() & ~F.isnan(v)).select(*keys, v.cast("double").alias("_v"))
-    bounds = vals.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count(F.lit(1)).alias("_m"))
-    vals = attach(vals, bounds, keys, "inner")
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(value_blocks))
-    block = F.when(
-        F.col("_hi") > F.col("_lo"),
-        F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("long"), F.lit(value_blocks - 1)),
-    ).otherwise(F.lit(0).cast("long"))
-    vals = vals.withColumn("_vb", block)
-    counts = vals.groupBy(*keys, "_vb").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.select(
-        *keys,
-        "_vb",
-        F.coalesce(
-            F.sum("_c").over(Window.partitionBy(*keys).orderBy("_vb").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
+    keys, n = list(spec.keys), len(qs)
+    v = F.col(value).cast("double")
+    vals = df.select(*keys, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    v, slack = F.col("_v"), 5.0 / SKETCH_ACCURACY
+    ends = [max(0.0, q - slack) for q in qs] + [min(1.0, q + slack) for q in qs]
+    brackets = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.percentile_approx("_v", ends, SKETCH_ACCURACY).alias("_ends")
+    )
+    short = F.col("_m") <= ranked_whole
+    brackets = brackets.select(
+        *keys, "_m",
+        *[F.when(short, F.col("_lo")).otherwise(F.col("_ends")[j]).alias(f"_from_{j}") for j in range(n)],
+        *[F.when(short, F.col("_hi")).otherwise(F.col("_ends")[n + j]).alias(f"_to_{j}") for j in range(n)],
     )
-    ranked = attach(vals, offsets, keys + ["_vb"], "inner")
-    ranked = ranked.withColumn(
-        "_r", F.col("_off") + F.row_number().over(Window.partitionBy(*keys, "_vb").orderBy("_v")) - 1
+    placed = attach(vals, brackets, keys, "inner")
+    below = placed.groupBy(*keys).agg(
+        F.first("_m").alias("_m"), F.array(*[F.count_if(v < F.col(f"_from_{j}")) for j in range(n)]).alias("_below")
     )
-    pos = [F.lit(float(q)) * (F.col("_m") - 1).cast("double") for q in qs]
-    wanted = F.lit(False)
-    for p in pos:
-        wanted = wanted | (F.col("_r") == F.floor(p)) | (F.col("_r") == F.ceil(p))
-    picked = ranked.filter(wanted)
-    aggs = []
-    for j, p in enumerate(pos):
-        aggs.append(F.max(F.when(F.col("_r") == F.floor(p), F.col("_v"))).alias(f"_a{j}"))
-        aggs.append(F.max(F.when(F.col("_r") == F.ceil(p), F.col("_v"))).alias(f"_b{j}"))
-        aggs.append(F.first(p).alias(f"_p{j}"))
-    per = picked.groupBy(*keys).agg(*aggs)
-    out = [
-        (F.col(f"_a{j}") + (F.col(f"_p{j}") - F.floor(f"_p{j}")) * (F.col(f"_b{j}") - F.col(f"_a{j}"))).alias(f"q{j}")
-        for j in range(len(qs))
-    ]
-    names = df.select(*keys).distinct()
-    return names.join(per.select(*keys, *out), keys, "left")
+    inside = F.array(*[F.when((v >= F.col(f"_from_{j}")) & (v <= F.col(f"_to_{j}")), F.lit(j)) for j in range(n)])
+    near = placed.select(*keys, "_v", F.explode(F.array_compact(inside)).alias("_j")).groupBy(*keys, "_j", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    near = near.withColumn("_upto", F.sum("_c").over(Window.partitionBy(*keys, "_j").orderBy("_v")))
+    near = attach(near, below, keys, "inner")
+    position = F.lit([float(q) for q in qs])[F.col("_j")] * (F.col("_m") - 1).cast("double")
+    last = F.col("_below")[F.col("_j")] + F.col("_upto") - 1
+    near = near.select(*keys, "_j", "_v", position.alias("_p"), (last - F.col("_c") + 1).alias("_first"), last.alias("_last"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when(rank.between(F.col("_first"), F.col("_last")), F.col("_v")))
+
+    found = near.groupBy(*keys, "_j").agg(at(F.floor("_p")).alias("_a"), at(F.ceil("_p")).alias("_b"), F.first("_p").alias("_p"))
+    between = F.col("_a") + (F.col("_p") - F.floor("_p")) * (F.col("_b") - F.col("_a"))
+    per = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_j") == j, between)).alias(f"q{j}") for j in range(n)])
+    return df.select(*keys).distinct().join(per, keys, "left")

@@ -278,9 +278,14 @@ def time_gaps(df: DataFrame, spec: SeriesSpec) -> DataFrame:
 def median_interval(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Per series: number of gaps and the median gap (mean of the middle two when even)."""
     names = df.select(*spec.keys).distinct()
-    med = time_gaps(df, spec).groupBy(*spec.keys).agg(
-        F.count(F.lit(1)).alias("gaps"), F.median("gap").cast("double").alias("median_interval_us")
-    )
+    gaps, size = time_gaps(df, spec), F.count(F.lit(1)).alias("gaps")
+    if spec.blocks is not None:
+        from netpulse.operators import blocked
+
+        middle = blocked.exact_quantiles(gaps, spec, "gap", [0.5]).withColumnRenamed("q0", "median_interval_us")
+        med = gaps.groupBy(*spec.keys).agg(size).join(middle, list(spec.keys))
+    else:
+        med = gaps.groupBy(*spec.keys).agg(size, F.median("gap").cast("double").alias("median_interval_us"))
     out = names.join(med, on=list(spec.keys), how="left")
     return out.select(*spec.keys, F.coalesce("gaps", F.lit(0)).cast("long").alias("gaps"), "median_interval_us")
 

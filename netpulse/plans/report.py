@@ -10,9 +10,12 @@ section whose input columns are missing is NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netpulse.functions import micros_between
 from netpulse.operators import series as ser
 from netpulse.operators import stats
 from netpulse.sources.tables import RATE_COLUMNS
@@ -117,6 +120,19 @@ def _fmt(x: Column, digits: int = 2) -> Column:
     return F.coalesce(F.format_number(x, digits), F.lit("n/a"))
 
 
+def _time(name: str) -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit("n/a"))
+
+
+def _named(row: Column, **fields: str) -> list[Column]:
+    return [F.concat(F.lit(f"{label} "), _fmt(row[field])) for label, field in fields.items()]
+
+
+def _lines(entries: str, parts: Callable[[Column], list[Column]]) -> Column:
+    """An indented line for each entry of an array column; NULL without entries."""
+    return F.array_join(F.transform(entries, lambda x: F.concat(F.lit("  "), F.concat_ws("  ", *parts(x)))), "\n")
+
+
 def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomaly_samples: int = 10) -> DataFrame:
     """The text report per series: basic statistics, error and drop totals, peak
     time and hour, hourly and weekday patterns and anomalies.
@@ -163,11 +179,17 @@ def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomal
                     ).alias("anomaly_samples"),
                 )
             )
-    names = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    names = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.min(spec.time_col).alias("_start"), F.max(spec.time_col).alias("_end"))
+    top = stats.top_peaks(df, spec, 10).select(*keys, F.struct("rank", F.col(spec.time_col).alias("time"), F.col(v).alias("value")).alias("_p"))
+    parts.append(top.groupBy(*keys).agg(F.array_sort(F.collect_list("_p")).alias("_peaks")))
     out = _join_all(names, parts, keys)
     lines = [
         F.concat(F.lit("== "), F.concat_ws("/", *[F.col(k).cast("string") for k in keys]), F.lit(" ==")),
         F.concat(F.lit("rows: "), F.col("rows").cast("string")),
+        F.concat(F.lit("period: "), _time("_start"), F.lit(" to "), _time("_end"),
+                 F.lit(" ("), _fmt(micros_between("_start", "_end") / 3.6e9), F.lit(" h)")),
+        F.lit("statistics:"),
+        _lines("statistics", lambda x: [x["metric"], *_named(x, mean="mean", median="p50", std="std", min="min", max="max")]),
     ]
     if "total_errors" in out.columns:
         lines.append(F.concat(F.lit("total errors: "), F.col("total_errors").cast("string")))
@@ -177,6 +199,12 @@ def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomal
         F.concat(F.lit("peak: "), _fmt(F.col("peak_value")), F.lit(" B/s ("), _fmt(F.col("peak_mb_per_sec")), F.lit(" MB/s) at "),
                  F.coalesce(F.col("peak_time").cast("string"), F.lit("n/a"))),
         F.concat(F.lit("busiest hour: "), F.coalesce(F.col("peak_hour").cast("string"), F.lit("n/a")), F.lit(" (mean "), _fmt(F.col("peak_mean")), F.lit(")")),
+        F.lit("largest values:"),
+        _lines("_peaks", lambda x: [F.coalesce(x["time"].cast("string"), F.lit("n/a")), _fmt(x["value"])]),
+        F.lit("by hour:"),
+        _lines("hourly", lambda x: [F.lpad(x["hour"].cast("string"), 2, "0"), *_named(x, mean="mean", std="std", max="max")]),
+        F.lit("by weekday:"),
+        _lines("daily", lambda x: [x["day_name"], *_named(x, mean="mean", std="std", max="max")]),
     ]
     if "anomaly_count" in out.columns:
         lines.append(F.concat(F.lit("anomalies: "), F.col("anomaly_count").cast("string"), F.lit(" ("), _fmt(F.col("anomaly_percent")), F.lit("%)")))
@@ -187,5 +215,5 @@ def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomal
             )
 
         lines.append(F.coalesce(F.array_join(F.transform("anomaly_samples", sample), "\n"), F.lit("")))
-    return out.withColumn("report", F.concat_ws("\n", *lines))
+    return out.withColumn("report", F.concat_ws("\n", *lines)).drop("_start", "_end", "_peaks")
 

@@ -8,6 +8,7 @@ uploads needs.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,9 +101,10 @@ def clean_rates(df: DataFrame) -> DataFrame:
     )
 
 
-def read_rate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uploaded rate datasets with NaN read as NULL."""
-    return clean_rates(read_table(spark, data_dir, "rate_samples"))
+def read_rate_samples(spark: SparkSession, data_dir: str, datasets: Sequence[str] | None = None) -> DataFrame:
+    """Uploaded rate datasets with NaN read as NULL; all, or those named."""
+    df = read_table(spark, data_dir, "rate_samples")
+    return clean_rates(df if datasets is None else df.filter(F.col("dataset").isin(list(datasets))))
 
 
 def read_counter_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

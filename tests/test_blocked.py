@@ -86,14 +86,25 @@ def test_blocked_backbone_preset_equals_the_plain_one(spark, sf001):
     assert_same(_sorted(got, "network", "file_name"), _sorted(plain, "network", "file_name"), tol=1e-9)
 
 
-def test_exact_quantiles_in_value_blocks_match_percentile(spark, odd):
+def test_exact_quantiles_match_percentile(spark, odd):
     from pyspark.sql import functions as F
 
     df = read_rate_samples(spark, odd)
     qs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
-    got = blocked.exact_quantiles(df, RATE_SPEC, "total_bytes_per_sec", qs, value_blocks=7).orderBy("dataset").collect()
+    got = blocked.exact_quantiles(df, RATE_SPEC, "total_bytes_per_sec", qs).orderBy("dataset").collect()
     want = df.groupBy("dataset").agg(F.percentile("total_bytes_per_sec", qs).alias("p")).orderBy("dataset").collect()
     for g, w in zip(got, want):
         for j in range(len(qs)):
             a, b = g[f"q{j}"], w.p[j]
             assert abs(a - b) <= 1e-9 * max(1.0, abs(b)), (j, a, b)
+
+
+def test_exact_quantiles_of_long_series_with_outliers_and_repeats(spark):
+    from pyspark.sql import functions as F
+
+    value = F.when(F.col("id") == 5, 1e15).when(F.col("id") % 3 == 0, 7.0).otherwise(F.pmod(F.xxhash64("id"), F.lit(100_000)) / 1000.0)
+    df = spark.range(0, 60_000, 1, 7).select(F.when(F.col("id") < 20_000, "a").otherwise("b").alias("dataset"), value.alias("v"))
+    qs = [0.0, 0.25, 0.5, 0.95, 0.99, 1.0]
+    got = blocked.exact_quantiles(df, RATE_SPEC, "v", qs, ranked_whole=5_000).orderBy("dataset").collect()
+    want = df.groupBy("dataset").agg(F.percentile("v", qs).alias("p")).orderBy("dataset").collect()
+    assert [list(r[1:]) for r in got] == [pytest.approx(r.p, rel=1e-12) for r in want]

@@ -15,6 +15,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,27 +47,37 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # a piece's place in starts and sizes
+        self.flat = np.empty(0, dtype=np.uint32)
+        self.starts = self.sizes = np.empty(0, dtype=np.int64)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode ``pieces``, none of them known, and put their ids behind the others."""
+        ids, sizes = [self.flat], [self.sizes]
+        for start in range(0, len(pieces), 10_000):
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[start : start + 10_000], add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
+            sizes.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
+        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.flat, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         column = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
         pieces = pc.split_pattern(column, " ")
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = [x for x in distinct if x not in self.known]
-        for start in range(0, len(new), 10_000):
-            some = new[start : start + 10_000]
-            for piece, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[piece] = np.array(encoded.ids, dtype=np.uint16 if len(encoded.ids) == 0 or max(encoded.ids) < 65536 else np.uint32)
-        ids = [self.known[x] for x in distinct]
-        sizes = np.array([len(x) for x in ids], dtype=np.int64)
-        flat = np.concatenate([*ids, np.empty(0, np.uint32)]).astype(np.uint32)
-        at = coded.indices.to_numpy()
-        lengths = sizes[at]
+            self._forget()
+        if new := [x for x in distinct if x not in self.known]:
+            self._learn(new)
+        at = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))[coded.indices.to_numpy()]
+        lengths = self.sizes[at]
         ends = np.cumsum(lengths)
-        whole = flat[np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)]
+        whole = self.flat[np.repeat(self.starts[at] - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)]
         cuts = np.concatenate(([0], ends))[pieces.offsets.to_numpy()]
         return [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 

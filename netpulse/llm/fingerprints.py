@@ -10,34 +10,12 @@ Everything is a Spark expression.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
 #: Samples that one pass over a word draws; more would outgrow what the JVM compiles.
 DRAWN_AT_ONCE = 8
-#: The gamma variates take so many equally likely values.
-QUANTILES = 256
-
-
-def gamma_quantiles(n: int = QUANTILES) -> list[float]:
-    """The middles of ``n`` equally likely parts of Gamma(2, 1), by bisection."""
-    found = []
-    low = 0.0
-    for i in range(n):
-        share, high = (i + 0.5) / n, 60.0
-        start = low
-        for _ in range(60):
-            middle = (start + high) / 2
-            if 1 - math.exp(-middle) * (1 + middle) < share:
-                start = middle
-            else:
-                high = middle
-        low = start
-        found.append((start + high) / 2)
-    return found
 
 
 def words(text: Column) -> Column:
@@ -47,18 +25,24 @@ def words(text: Column) -> Column:
     return F.split(F.lower(text), " ")
 
 
-def _candidate(drawn: Column, weight: str, scale: Column, rank: Column) -> Column:
-    """What a word offers for one sample: its value in the high bits, its sign in the low 16.
+def _uniform(bits: Column) -> Column:
+    """A number between 0 and 1, never either, from 32 random bits."""
+    return (bits.cast("double") + 0.5) * 2.0**-32
 
-    ``drawn`` is the word's random number for the sample: eight bits each choose
-    the gamma variates, 28 are the uniform shift, and 16 go into the sign.
-    """
-    r = scale[drawn.bitwiseAND(F.lit(QUANTILES - 1)).cast("int")]
-    log_c = rank[F.shiftrightunsigned(drawn, 8).bitwiseAND(F.lit(QUANTILES - 1)).cast("int")]
-    shift = F.shiftrightunsigned(drawn, 20).bitwiseAND(F.lit((1 << 28) - 1)).cast("double") * 2.0**-28
+
+def _gamma(drawn: str) -> Column:
+    """A Gamma(2, 1) variate from 64 random bits: the sum of two exponential ones."""
+    low = F.col(drawn).bitwiseAND(F.lit((1 << 32) - 1))
+    return -F.ln(_uniform(F.shiftrightunsigned(drawn, 32)) * _uniform(low))
+
+
+def _candidate(weight: str, j: int) -> Column:
+    """What a word offers for sample ``j``: its value in the high bits, its sign in the low 16."""
+    r, log_c, drawn = F.col(f"r_{j}"), F.col(f"log_c_{j}"), F.col(f"rest_{j}")
+    shift = F.shiftrightunsigned(drawn, 16).cast("double") * 2.0**-48
     level = F.floor(F.col(weight) / r + shift)
     value = log_c - r * (level - shift + 1.0)
-    sign = (F.shiftrightunsigned(drawn, 48) + level * 40503).bitwiseAND(F.lit(0xFFFF))
+    sign = (drawn.bitwiseAND(F.lit(0xFFFF)) + level * 40503).bitwiseAND(F.lit(0xFFFF))
     return F.shiftleft(((value + 128.0) * float(1 << 38)).cast("long"), 16).bitwiseOR(sign)
 
 
@@ -81,13 +65,15 @@ def fingerprint_texts(df: DataFrame, keys: list[str], texts: list[str], samples:
         start = end
     terms = flat.groupBy(*keys, F.xxhash64("word").alias("term")).agg(*counts)
     weighted = terms.select(*keys, "term", *[F.when(F.col(f"n_{k}") > 0, F.ln(F.col(f"n_{k}"))).alias(f"weight_{k}") for k in range(len(texts))])
-    quantiles = gamma_quantiles()
-    scale, rank = F.lit(quantiles), F.lit([math.log(x) for x in quantiles])
     rounds = weighted.withColumn("round", F.explode(F.lit(list(range(0, samples, DRAWN_AT_ONCE)))))
-    drawn = rounds.select("*", *[F.xxhash64("round", F.lit(j), "term").alias(f"drawn_{j}") for j in range(DRAWN_AT_ONCE)])
-    least = drawn.groupBy(*keys, "round").agg(
-        *[F.min(_candidate(F.col(f"drawn_{j}"), f"weight_{k}", scale, rank)).alias(f"s_{k}_{j}") for k in range(len(texts)) for j in range(DRAWN_AT_ONCE)]
+    each = range(DRAWN_AT_ONCE)
+    drawn = rounds.select("*", *[F.xxhash64("round", F.lit(j), "term").alias(f"for_r_{j}") for j in each])
+    drawn = drawn.select("*", *[F.xxhash64(f"for_r_{j}").alias(f"for_c_{j}") for j in each])
+    variates = drawn.select(
+        *keys, "round", *[f"weight_{k}" for k in range(len(texts))],
+        *[x for j in each for x in (_gamma(f"for_r_{j}").alias(f"r_{j}"), F.ln(_gamma(f"for_c_{j}")).alias(f"log_c_{j}"), F.xxhash64(f"for_c_{j}").alias(f"rest_{j}"))],
     )
+    least = variates.groupBy(*keys, "round").agg(*[F.min(_candidate(f"weight_{k}", j)).alias(f"s_{k}_{j}") for k in range(len(texts)) for j in each])
 
     def signs(k: int) -> Column:
         return F.array(*[F.col(f"s_{k}_{j}").bitwiseAND(F.lit(0xFFFF)).cast("int") for j in range(DRAWN_AT_ONCE)])

@@ -67,6 +67,20 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert (found[100], found[101], found[102]) == (1.0, 0.0, 1.0)
 
 
+def test_fingerprints_of_long_texts_with_rare_words(spark):
+    rng = np.random.default_rng(6)
+    rows, expected = [], []
+    for i, size in enumerate([20_000, 20_000, 100_000]):
+        a, b = (rng.zipf(1.3, size) % 1_000_000 for _ in range(2))
+        rows.append((i, " ".join(map(str, a)), " ".join(map(str, b))))
+        a, b = Counter(a.tolist()), Counter(b.tolist())
+        expected.append(sum((a & b).values()) / sum((a | b).values()))
+    df = spark.createDataFrame(rows, "id long, text string, other string")
+    prints = fingerprints.fingerprint_texts(df, ["id"], ["text", "other"], samples=512)
+    found = [r[0] for r in prints.orderBy("id").select(fingerprints.likeness(F.col("text"), F.col("other"))).collect()]
+    assert np.abs(np.subtract(found, expected)).max() < 0.08, (found, expected)
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 16))

@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from netpulse.llm.tables import hash_fraction, map_arrow, read_table
+from netpulse.llm.tables import hash_fraction, map_arrow, read_table, stored
 from netpulse.llm.words import shingle_hashes, word_hashes
+from netpulse.session import run_dir
 
 #: Share of all tokens that the sample should have.
 KEEP_SHARE = 0.7
 #: Targets are the natural shares to this power: 1 keeps them, 0 levels them.
 FLATTEN = {"source": 0.5, "lang": 0.8, "topic": 0.0}
-#: The largest categories of a marginal have their own target; the rest share one.
-CATEGORIES = 500
-OTHER = "(other)"
+ROUNDS = 200
+#: So many combinations of categories are raked on the driver; more stay in Spark.
+CELLS = 100_000
 
 
 def describe(text: str | None) -> tuple[int, int]:
@@ -49,7 +50,7 @@ def with_topics(docs: DataFrame, tokens: str = "tokens", topic: str = "topic") -
     return map_arrow(docs, measure, StructType([*docs.schema.fields, StructField(tokens, LongType()), StructField(topic, LongType())]))
 
 
-def rake(tokens: np.ndarray, axes: list[np.ndarray], targets: list[np.ndarray], keep_share: float, rounds: int = 200) -> np.ndarray:
+def rake(tokens: np.ndarray, axes: list[np.ndarray], targets: list[np.ndarray], keep_share: float, rounds: int = ROUNDS) -> np.ndarray:
     """A sampling probability for each cell, so that marginals meet their targets.
 
     ``axes`` has each cell's category on each marginal, ``targets`` the wanted
@@ -68,23 +69,56 @@ def rake(tokens: np.ndarray, axes: list[np.ndarray], targets: list[np.ndarray],
     return probability
 
 
-def sampling_rates(described: DataFrame, columns: dict[str, str], tokens: str, keep_share: float = KEEP_SHARE, flatten: dict[str, float] | None = None) -> DataFrame:
-    """The fitted probability of every combination of categories.
+def rake_in_spark(cells: DataFrame, names: list[str], flatten: dict[str, float], keep_share: float, rounds: int = ROUNDS) -> DataFrame:
+    """What ``rake`` does, by grouped sums, for any number of cells.
 
-    ``columns`` maps each marginal to its column. The driver sees one row for
-    each combination of at most ``CATEGORIES`` + 1 categories.
+    ``cells`` has the columns ``names`` and ``tokens``; added is ``probability``.
+    """
+    wanted = keep_share * cells.agg(F.sum("tokens")).first()[0]
+    targets = {}
+    for name in names:
+        shares = cells.groupBy(name).agg(F.pow(F.sum("tokens") / F.lit(wanted), F.lit(flatten[name])).alias("target"))
+        whole = shares.agg(F.sum("target")).first()[0]
+        targets[name] = stored(shares.withColumn("target", F.col("target") * F.lit(wanted / whole)), f"targets-{name}")
+    spark = cells.sparkSession
+    fitted, last = cells.withColumn("probability", F.lit(float(keep_share))), None
+    for _ in range(rounds):
+        fitted = fitted.withColumn("before", F.col("probability"))
+        for name in names:
+            now = fitted.groupBy(name).agg(F.greatest(F.sum(F.col("tokens") * F.col("probability")), F.lit(1e-12)).alias("now"))
+            factors = now.join(targets[name], name).select(name, (F.col("target") / F.col("now")).alias("factor"))
+            raked = F.least(F.lit(1.0), F.col("probability") * F.col("factor"))
+            step = fitted.join(factors, name).select(*names, "tokens", "before", raked.alias("probability"))
+            path = run_dir(spark, "raked")
+            step.write.parquet(path)
+            fitted = spark.read.schema(step.schema).parquet(path)
+            if last:  # the table of the step before, which nothing reads any more
+                old = spark._jvm.org.apache.hadoop.fs.Path(last)
+                old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+            last = path
+        if fitted.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] < 1e-9:
+            break
+    return fitted.select(*names, "probability")
+
+
+def sampling_rates(described: DataFrame, columns: dict[str, str], tokens: str, keep_share: float = KEEP_SHARE, flatten: dict[str, float] | None = None, most: int = CELLS) -> DataFrame:
+    """The fitted probability of every combination of categories that has tokens.
+
+    ``columns`` maps each marginal to its column. Every category has its own
+    target. The driver sees at most ``most`` combinations; if there are more,
+    they are raked in Spark, with the same result.
     """
     flatten = flatten or FLATTEN
     spark = described.sparkSession
     names = list(columns)
     cells = described.groupBy(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for n, c in columns.items()]).agg(F.sum(tokens).alias("tokens"))
-    cells = cells.where("tokens > 0").persist()
-    for name in names:
-        largest = [r[0] for r in cells.groupBy(name).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), name).limit(CATEGORIES).collect()]
-        cells = cells.withColumn(name, F.when(F.col(name).isin(largest), F.col(name)).otherwise(OTHER))
-    rows = cells.groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).collect()
+    cells = stored(cells.where("tokens > 0"), "cells")
+    if cells.count() > most:
+        return rake_in_spark(cells, names, flatten, keep_share)
+    rows = cells.orderBy(*names).collect()
+    schema = ", ".join(f"{n} string" for n in names) + ", probability double"
     if not rows:
-        return spark.createDataFrame([], ", ".join(f"{n} string" for n in names) + ", probability double")
+        return spark.createDataFrame([], schema)
     amount = np.array([r["tokens"] for r in rows], dtype=np.float64)
     axes, targets = [], []
     for name in names:
@@ -93,12 +127,10 @@ def sampling_rates(described: DataFrame, columns: dict[str, str], tokens: str, k
         axes.append(axis)
         targets.append(share / share.sum())
     fitted = rake(amount, axes, targets, keep_share)
-    return spark.createDataFrame(
-        [(*[r[n] for n in names], float(p)) for r, p in zip(rows, fitted, strict=True)], ", ".join(f"{n} string" for n in names) + ", probability double"
-    )
+    return F.broadcast(spark.createDataFrame([(*[r[n] for n in names], float(p)) for r, p in zip(rows, fitted, strict=True)], schema))
 
 
-def mix_documents(docs: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
+def mix_documents(docs: DataFrame, keep_share: float = KEEP_SHARE, most: int = CELLS) -> DataFrame:
     """All rows and columns of ``docs`` as the struct ``doc``, with their sampling decision.
 
     Adds ``tokens``, ``topic``, ``probability`` and ``sampled``. Documents
@@ -110,13 +142,10 @@ def mix_documents(docs: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
     described = with_topics(whole).drop("text")
     columns = {"source": "doc.source", "lang": "doc.lang", "topic": "topic"}
     thin = with_topics(docs.select("source", "lang", "text")).select(F.struct("source", "lang").alias("doc"), "topic", "tokens")
-    rates = sampling_rates(thin, columns, "tokens", keep_share).collect()
-    known = {name: sorted({r[name] for r in rates}) for name in columns}
+    rates = sampling_rates(thin, columns, "tokens", keep_share, most=most)
     for name, column in columns.items():
-        value = F.coalesce(F.col(column).cast("string"), F.lit(""))
-        described = described.withColumn(f"in_{name}", F.when(value.isin(known[name]), value).otherwise(OTHER))
-    table = docs.sparkSession.createDataFrame([tuple(r) for r in rates], "in_source string, in_lang string, in_topic string, probability double")
-    joined = described.join(F.broadcast(table), [f"in_{name}" for name in columns], "left")  # as many rows as sampling_rates returns
+        described = described.withColumn(f"in_{name}", F.coalesce(F.col(column).cast("string"), F.lit("")))
+    joined = described.join(rates.select(*[F.col(name).alias(f"in_{name}") for name in columns], "probability"), [f"in_{name}" for name in columns], "left")
     probability = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(1.0))).otherwise(1.0)
     drawn = hash_fraction(F.col("doc.doc_id"), 7)
     return joined.select("doc", "tokens", "topic", probability.alias("probability")).withColumn("sampled", drawn < F.col("probability"))

@@ -150,3 +150,22 @@ def test_mixing_odd_rows(spark):
     assert mixing.sample_to_targets(docs).columns == docs.columns
     assert mixing.sample_to_targets(docs.limit(0)).count() == 0
     assert mixing.mix_documents(docs).where(F.col("probability") > 1).count() == 0
+
+
+@pytest.mark.parametrize("sources", [400, 600])
+def test_every_source_has_its_own_target(spark, sources):
+    cells = spark.range(sources).selectExpr("cast(id as string) source", "'en' lang", "0 topic", "1000 tokens")
+    columns = {name: name for name in ("source", "lang", "topic")}
+    found = [r["probability"] for r in mixing.sampling_rates(cells, columns, "tokens", 0.7).collect()]
+    assert len(found) == sources and np.allclose(found, 0.7)
+
+
+def test_raking_in_spark_equals_raking_on_the_driver(spark):
+    rng = np.random.default_rng(9)
+    rows = [(f"s{i % 12}", f"l{i % 5 % 3}", i % 4, int(rng.integers(1, 2000) ** 1.5)) for i in range(60)]
+    cells = spark.createDataFrame(rows, "source string, lang string, topic long, tokens long")
+    columns = {name: name for name in ("source", "lang", "topic")}
+    flatten = {"source": 0.9, "lang": 0.9, "topic": 0.9}
+    small, large = (mixing.sampling_rates(cells, columns, "tokens", 0.4, flatten, most).orderBy(*columns).collect() for most in (1000, 1))
+    assert [r[:3] for r in small] == [r[:3] for r in large]
+    assert np.allclose([r[3] for r in small], [r[3] for r in large], atol=1e-7)

@@ -7,7 +7,8 @@ read again, by that rule's own two small automata, for the exact spans.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,12 +21,30 @@ from netpulse.llm.automaton import Automaton, compile_patterns, longest_match, m
 from netpulse.llm.tables import map_arrow, read_table
 
 
+KEY_LINE = re.compile(rb"-----(BEGIN|END) [A-Z ]*PRIVATE KEY-----+")
+#: Headers and base64 after a key's first line. Between lines may be blanks, quotes and escaped line ends.
+#: A short piece counts only where it ends a line.
+KEY_BODY = re.compile(
+    rb"""(?:GAP(?:Proc-Type|DEK-Info):\x20?[^\s\\"']*+)*+(?:GAP[A-Za-z0-9+/=]{16,}+)*+(?:GAP[A-Za-z0-9+/=]++(?=["'\x20\t]*+(?:[\r\n\\]|\Z)))?""".replace(b"GAP", rb"""(?:[\s"'>]|\\[nr])*+""")
+)
+
+
+def private_key_end(data: bytes, at: int) -> int:
+    """Where the private key ends whose first line ends at ``at``.
+
+    That is after its END line or, if that is missing, after its last line of base64.
+    """
+    line = KEY_LINE.search(data, at)
+    return line.end() if line and line[1] == b"END" else KEY_BODY.match(data, at).end()
+
+
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: ``before`` and then at least ``least`` characters of ``value``.
 
     A match takes all value characters that follow; one with fewer than
-    ``least`` is dropped together with whatever lies inside it.
+    ``least`` is dropped together with whatever lies inside it. ``extend``
+    finds the end of a secret that goes on after them.
     """
 
     kind: str
@@ -33,13 +52,14 @@ class Rule:
     value: str
     least: int
     ignore_case: bool = False
+    extend: Callable[[bytes, int], int] | None = None
 
 
 RULES = (
     Rule("assign", r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?""", "[A-Za-z0-9+/_.=-]", 6),
     Rule("access", "AKIA", "[A-Z0-9]", 16),
     Rule("hex", "", "[0-9a-f]", 24),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5, extend=private_key_end),
 )
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
@@ -92,6 +112,7 @@ class TextScanner:
                     if start >= done:
                         done = longest_match(forwards, data, start)
                         if done - longest_match(before, data, start) >= rule.least:
+                            done = rule.extend(data, done) if rule.extend else done
                             found.append((start, k, done))
         if len(data) != len(text or ""):
             marks = sorted({x for start, _, end in found for x in (start, end)})

@@ -98,6 +98,26 @@ def test_redaction_hides_secrets_and_leaves_the_rest(spark):
     assert secret_scan.find_secrets(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", " ", '"\n  "'])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]])
+def test_nothing_of_a_private_key_is_left(line_end, headers):
+    # a made-up key: random letters, not a real one
+    rng = random.Random(8)
+    body = ["".join(rng.choices("ABCxyz019+/", k=64)) for _ in range(9)] + ["Qx9/a=="]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    scanner = secret_scan.TextScanner(secret_scan.build_scanner())
+
+    def clean(text):
+        return secret_scan.redacted(text, scanner.spans(text))
+
+    whole = line_end.join([first, *headers, *body, last])
+    assert clean(f"é {whole} and {whole}\nafter it") == "é [PRIVATE_KEY] and [PRIVATE_KEY]\nafter it"
+    cut = line_end.join([first, *headers, *body])
+    assert clean(f"é {cut}\nsome words after it") == "é [PRIVATE_KEY]\nsome words after it"
+    assert clean(f"{cut}\n{whole}\nend of it").replace("\n", "") == "[PRIVATE_KEY][PRIVATE_KEY]end of it"
+    assert clean(f"{first} is how it begins") == "[PRIVATE_KEY] is how it begins"
+
+
 def shingles(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()

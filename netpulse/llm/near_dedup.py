@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from netpulse.llm.components import connected_components
 from netpulse.llm.tables import likely_among, map_arrow, read_table, stored
@@ -26,6 +27,8 @@ SIGNATURE_BYTES = 80
 MISSED = 1e-5
 #: A family with more shingles than this is compared block by block.
 BLOCK_SHINGLES = 500_000
+#: What tells shingle sets apart.
+SET = ["n_shingles", "set_a", "set_b"]
 
 _random = np.random.default_rng(99)
 _FACTORS = _random.integers(1, 1 << 63, (SIGNATURE_BYTES, 1), dtype=np.uint64) | np.uint64(1)
@@ -56,6 +59,11 @@ def signature(shingles: np.ndarray) -> bytes:
     return (mix(least) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
+def set_hashes(shingles: np.ndarray) -> tuple[int, int, int]:
+    """The size of a set and two hashes of all of it."""
+    return len(shingles), int(shingles.sum().view(np.int64)), int(mix(shingles).sum().view(np.int64))
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, two hashes of the whole set, and the signature."""
 
@@ -64,7 +72,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 found = shingle_set(text.as_py(), size)
-                rows.append((len(found), int(found.sum().view(np.int64)), int(mix(found).sum().view(np.int64)), signature(found)))
+                rows.append((*set_hashes(found), signature(found)))
             columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
             arrays = [pa.array(x, kind) for x, kind in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *arrays], ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
@@ -72,6 +80,18 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     return map_arrow(docs.select("doc_id", "text"), sign, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
+def with_set_hashes(docs: DataFrame, size: int) -> DataFrame:
+    """All rows of ``docs`` as the struct ``doc``, with the size and two hashes of their shingle sets."""
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array([set_hashes(shingle_set(text.as_py(), size)) for text in batch["text"]], dtype=np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays([batch["doc"], *[pa.array(x) for x in found.T.copy()]], ["doc", *SET])
+
+    return map_arrow(whole, measure, StructType([whole.schema["doc"], *[StructField(name, LongType()) for name in SET]]))
+
+
 def chunk_keys(column: str, similarity: float) -> Column:
     """Every chunk of the signature with each single byte left out, hashed."""
     whole = F.col(column)
@@ -122,18 +142,8 @@ def linked_trees(sets: list[np.ndarray], per_cent: int) -> list[tuple[int, int]]
     return edges
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_size: int = 5, per_cent: int = 80, block_shingles: int = BLOCK_SHINGLES
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
-
-    Two documents are linked if their sets of ``shingle_size``-word shingles
-    have a Jaccard similarity of at least ``per_cent`` / 100. ``component_id``
-    is the smallest ``doc_id`` that links lead to; only that document is
-    ``kept``. A shorter text is one shingle; a null text or one without words
-    has none and is linked with nothing. Repeated rows are judged alike, and
-    a null ``doc_id`` is kept unless a copy has an id. Other columns are ignored.
-    """
+def judged_rows(docs: DataFrame, shingle_size: int, per_cent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """What ``near_duplicate_groups`` finds, and the hashes of each row's shingle set."""
     base = stored(signatures(docs, shingle_size), "signatures")
     same_set = ["set_a", "set_b"]
     firsts = base.where("n_shingles > 0").groupBy(*same_set).agg(
@@ -167,14 +177,45 @@ def near_duplicate_groups(
     component = firsts.join(groups, "doc", "left").select(*same_set, F.coalesce("component", "doc").alias("component"))
     found = base.drop("signature").join(component, same_set, "left")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component_id.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return found.select("doc_id", *SET, component_id.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_size: int = 5, per_cent: int = 80, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+
+    Two documents are linked if their sets of ``shingle_size``-word shingles
+    have a Jaccard similarity of at least ``per_cent`` / 100. ``component_id``
+    is the smallest ``doc_id`` that links lead to; only that document is
+    ``kept``. A shorter text is one shingle; a null text or one without words
+    has none and is linked with nothing. Repeated rows are judged alike, and
+    a null ``doc_id`` is kept unless a copy has an id. Other columns are ignored.
+    """
+    return judged_rows(docs, shingle_size, per_cent, block_shingles).drop("set_a", "set_b")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, per_cent: int = 80) -> DataFrame:
-    """The documents that stay, one of each group of near copies, with all columns."""
-    groups = near_duplicate_groups(docs, shingle_size, per_cent)
-    gone = groups.where("not kept and doc_id is not null").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    """The documents that stay, one of each group of near copies, with all columns.
+
+    Of repeated rows, those with equal ``doc_id`` and shingles, one stays. Rows
+    with neither an id nor a word all stay.
+    """
+    judged = stored(judged_rows(docs, shingle_size, per_cent), "judged")
+    ids = judged.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
+    ids = stored(ids.where("n > 1 or not kept or _id is null"), "judged-ids")
+    known, same_id = docs.where("doc_id is not null"), docs["doc_id"] == F.col("_id")
+    single = known.join(ids.select("_id"), same_id, "left_anti")
+    repeated = ids.where("n > 1 or _id is null").select("_id")
+    if repeated.isEmpty():
+        return single
+    again = known.join(repeated, same_id, "left_semi").unionByName(docs.where("doc_id is null"))
+    again = stored(with_set_hashes(again, shingle_size), "repeated")
+    wordless = F.col("doc.doc_id").isNull() & (F.col("n_shingles") == 0)
+    one = again.where(~wordless).groupBy(F.col("doc.doc_id").alias("_id"), *SET).agg(F.first("doc").alias("doc"))
+    stay = judged.where("kept").select(F.col("doc_id").alias("_kept"), *SET).distinct()
+    one = one.alias("o").join(stay.alias("s"), F.expr("o._id <=> s._kept and o.n_shingles = s.n_shingles and o.set_a = s.set_a and o.set_b = s.set_b"), "left_semi")
+    return single.unionByName(one.select("doc.*")).unionByName(again.where(wordless).select("doc.*"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

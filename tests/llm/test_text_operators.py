@@ -153,6 +153,15 @@ def test_near_duplicates_of_an_empty_table(spark):
     assert near_dedup.drop_near_duplicates(documents(spark, ODD).limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "one text of some words", "en", "a"), (2, "quite another text", "en", "b"), (2, "quite another text", "en", "b"), (3, "one text of some words", "en", "c")]
+    rows += [(None, "no id but words", "en", "d")] * 3 + [(None, "quite another text", "en", "d"), (None, "", "en", "e"), (None, None, "en", "f"), (4, "", "en", "g")]
+    docs = documents(spark, rows + rows[:1])
+    found = near_dedup.drop_near_duplicates(docs)
+    assert found.columns == docs.columns
+    assert sorted(r["source"] for r in found.collect()) == ["a", "b", "d", "e", "f", "g"]
+
+
 def test_raking_meets_reachable_targets():
     tokens = np.array([600.0, 100.0, 200.0, 100.0])
     axes = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]

@@ -7,7 +7,7 @@ the sizes of two sets with a given Jaccard similarity, and none loses a link:
 - With the columns in one common order, rare n-grams first, two linked rows
   share a column within the first few of each. Only these few are kept.
 - Rows that meet in such a column are compared by how many n-grams each has in
-  64 groups of columns. Rows with too little room for an overlap are no hint.
+  groups of columns. Rows with too little room for an overlap are no hint.
 - Rows that hints connect form a family. Inside it, overlaps are added up
   block of columns by block of columns, and a row is discarded once what is
   left cannot bring it to the overlap that the two sizes call for.
@@ -29,8 +29,8 @@ from netpulse.llm.components import connected_components
 from netpulse.llm.near_dedup import set_hashes, shingle_set
 from netpulse.llm.tables import likely_among, map_arrow, read_table, stored
 
-#: Groups of columns in a profile of a row, counted in one byte each.
-PROFILE = 64
+#: Groups of columns in the profile of a short row; a longer one has a group for at most 16 n-grams.
+LEAST_GROUPS = 64
 #: An n-gram in this many distinct sets comes after the rarer ones.
 FREQUENT = 16
 #: Bits of the table that marks frequent n-grams: 16 MB, whatever the size of the corpus.
@@ -44,8 +44,12 @@ COLUMN_BLOCKS = 8
 
 
 def profile(ngrams: np.ndarray) -> bytes:
-    """How many n-grams a set has in each group of columns; 255 stands for more, too."""
-    return np.minimum(np.bincount((ngrams & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes()
+    """How many n-grams a set has in each group of columns; 255 stands for more, too.
+
+    Twice as many groups are the same ones, each split in two.
+    """
+    groups = max(LEAST_GROUPS, 1 << (len(ngrams) // 16).bit_length())
+    return np.minimum(np.bincount((ngrams & np.uint64(groups - 1)).astype(np.int64), minlength=groups), 255).astype(np.uint8).tobytes()
 
 
 def ngram_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -150,14 +154,35 @@ def spanning_trees(count: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
     return edges
 
 
-def hinted(sizes: np.ndarray, profiles: np.ndarray, per_cent: int) -> list[tuple[int, int]]:
+def hinted(sizes: np.ndarray, profiles: list[bytes], per_cent: int) -> list[tuple[int, int]]:
     """Trees over the rows whose profiles leave room for the overlap of a link."""
-    profiles = profiles.astype(np.int16)
+    groups = np.array([len(p) for p in profiles])
+    tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def table(width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Profiles with so many groups, or folded from twice as many, and where each row's is."""
+        if width not in tables:
+            places, parts = np.zeros(len(groups), dtype=int), []
+            for fold in (1, 2):
+                rows = np.flatnonzero(groups == fold * width)
+                places[rows] = sum(map(len, parts)) + np.arange(len(rows))
+                counts = np.frombuffer(b"".join([profiles[k] for k in rows]), dtype=np.uint8).astype(np.int16)
+                parts.append(counts.reshape(len(rows), fold, width).sum(axis=1, dtype=np.int16))
+            tables[width] = places, np.concatenate(parts)
+        return tables[width]
 
     def near(row: int, others: np.ndarray) -> np.ndarray:
         both = sizes[others] + sizes[row]
-        apart = np.abs(profiles[others] - profiles[row]).sum(axis=1)  # at most the n-grams that only one has
-        return others[(100 + per_cent) * (both - apart) >= 2 * per_cent * both]
+        others = others[(100 + per_cent) * np.minimum(sizes[others], sizes[row]) >= per_cent * both]
+        found = [others[:0]]
+        shared = np.minimum(groups[others], groups[row])
+        for width in np.unique(shared).tolist():
+            some = others[shared == width]
+            places, counts = table(width)
+            both = sizes[some] + sizes[row]
+            apart = np.abs(counts[places[some]] - counts[places[row]]).sum(axis=1)  # at most the n-grams that only one has
+            found.append(some[(100 + per_cent) * (both - apart) >= 2 * per_cent * both])
+        return np.concatenate(found)
 
     return spanning_trees(len(sizes), near)
 
@@ -216,7 +241,7 @@ def document_families(firsts: DataFrame, columns: DataFrame, per_cent: int) -> D
             found = []
             docs, sizes, profiles = (batch[c].flatten() for c in ("doc", "size", "profile"))
             docs, sizes = docs.to_numpy(), sizes.to_numpy()
-            profiles = np.frombuffer(b"".join(profiles.to_pylist()), dtype=np.uint8).reshape(-1, PROFILE)
+            profiles = profiles.to_pylist()
             ends = np.cumsum([0, *map(len, batch["doc"])])
             for start, end in zip(ends[:-1], ends[1:], strict=True):
                 edges = np.array(hinted(sizes[start:end], profiles[start:end], per_cent), dtype=np.int64).reshape(-1, 2)

@@ -12,6 +12,7 @@ places they lead to, are computed by Spark over all documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -31,14 +32,18 @@ END_OF_TEXT = 1
 #: Documents of one length are ranked in so many parts.
 RANK_PARTS = 128
 #: Encoded pieces of text a worker remembers, and text it encodes at a time.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 800_000
 SLICE_CHARS = 4_000_000
 
 
 class PieceEncoder:
-    """Token ids of many texts, encoding each distinct blank-free piece once.
+    """Token ids of many texts, encoding each distinct piece of text once.
 
-    Right for tokenizers that drop white space, where no token spans a blank.
+    Texts are cut at blanks and where a letter meets an ASCII character that is
+    none, so a word has the same piece before a comma and alone. Right for
+    tokenizers that drop white space and case and never join letters with
+    other characters behind them. A text that holds one of the tokenizer's
+    control strings is encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -46,13 +51,19 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}  # a piece's place in starts and sizes
+        self.controls = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.known: dict[str, int] = {}  # a piece's place in starts, sizes and uses
         self.flat = np.empty(0, dtype=np.uint32)
-        self.starts = self.sizes = np.empty(0, dtype=np.int64)
+        self.starts = self.sizes = self.uses = np.empty(0, dtype=np.int64)
+
+    def _forget_rare(self) -> None:
+        """Drop the pieces that came up in one slice of text only."""
+        kept = np.flatnonzero(self.uses > 1)
+        pieces = np.array(list(self.known), dtype=object)[kept]
+        self.flat = self.flat[gathered(self.starts[kept], self.sizes[kept])]
+        self.sizes, self.uses = self.sizes[kept], np.ones(len(kept), dtype=np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known = dict(zip(pieces.tolist(), range(len(kept)), strict=True))
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode ``pieces``, none of them known, and put their ids behind the others."""
@@ -64,22 +75,34 @@ class PieceEncoder:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.flat, self.sizes = np.concatenate(ids), np.concatenate(sizes)
         self.starts = np.cumsum(self.sizes) - self.sizes
+        self.uses = np.append(self.uses, np.zeros(len(pieces), dtype=np.int64))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        column = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " ")
-        pieces = pc.split_pattern(column, " ")
+        column = pa.array(texts, pa.large_string())
+        whole = np.flatnonzero(pc.match_substring_regex(column, self.controls).to_numpy(zero_copy_only=False)) if self.controls else []
+        column = pc.replace_substring(pc.ascii_lower(column), "\n", " ")
+        pieces = pc.split_pattern(pc.replace_substring_regex(column, r"([^\P{L}İ])([!-@\[-`{-~])", r"\1 \2"), " ")
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
-            self._forget()
+            self._forget_rare()
         if new := [x for x in distinct if x not in self.known]:
             self._learn(new)
-        at = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))[coded.indices.to_numpy()]
-        lengths = self.sizes[at]
-        ends = np.cumsum(lengths)
-        whole = self.flat[np.repeat(self.starts[at] - (ends - lengths), lengths) + np.arange(int(ends[-1]) if len(ends) else 0)]
-        cuts = np.concatenate(([0], ends))[pieces.offsets.to_numpy()]
-        return [whole[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        places = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        self.uses[places] += 1
+        at = places[coded.indices.to_numpy()]
+        found = self.flat[gathered(self.starts[at], self.sizes[at])]
+        cuts = np.concatenate(([0], np.cumsum(self.sizes[at])))[pieces.offsets.to_numpy()]
+        out = [found[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        for k in whole:
+            out[k] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, dtype=np.uint32)
+        return out
+
+
+def gathered(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of all items of runs that begin at ``starts``, run by run."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(int(ends[-1]) if len(ends) else 0)
 
 
 _encoders: dict[str, PieceEncoder] = {}

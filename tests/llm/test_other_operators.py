@@ -114,7 +114,6 @@ def test_packing_is_whole_and_tight(spark):
     docs = spark.createDataFrame([(i if i else None, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     found = packing.pack_documents(docs, capacity=128).toPandas()
     plain = Tokenizer.from_file(packing.default_tokenizer())
-    plain.encode_special_tokens = True
     ids = [np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], dtype="<u4") for t in texts]
     expected = sorted((i, s, len(x[s : s + 128]), zlib.crc32(x[s : s + 128].tobytes())) for i, x in enumerate(ids) for s in range(0, len(x), 128))
     assert sorted(zip(found.doc_id.fillna(0).astype(int), found.start, found.length, found.ids_crc32, strict=True)) == expected
@@ -123,3 +122,15 @@ def test_packing_is_whole_and_tight(spark):
         assert sequence.length.sum() <= 128
     assert found.sequence_id.nunique() <= -(-found.length.sum() // 128) + 2
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_encoder_forgets_only_rare_pieces(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(packing, "CACHED_PIECES", 50)
+    path = packing.default_tokenizer()
+    encoder, plain, rng = packing.PieceEncoder(path), Tokenizer.from_file(path), random.Random(2)
+    for _ in range(20):
+        texts = ["".join(rng.choices("aB'sStTreLl dm.,!<|=é漢İſß9½\n\t-_Σ\u0301\u0338", k=25)) + " often seen" for _ in range(30)]
+        assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+    assert "often" in encoder.known and len(encoder.known) < 1000

@@ -136,7 +136,8 @@ def mix_documents(docs: DataFrame, keep_share: float = KEEP_SHARE, most: int = C
     Adds ``tokens``, ``topic``, ``probability`` and ``sampled``. Documents
     without a word weigh nothing and are always sampled, as is everything
     when the corpus has no word. A null source or language is a category of
-    its own. Rows with equal ``doc_id`` are sampled alike.
+    its own. Rows with equal ``doc_id`` are sampled alike, and so are those
+    without one that have equal texts.
     """
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
     described = with_topics(whole).drop("text")
@@ -147,7 +148,7 @@ def mix_documents(docs: DataFrame, keep_share: float = KEEP_SHARE, most: int = C
         described = described.withColumn(f"in_{name}", F.coalesce(F.col(column).cast("string"), F.lit("")))
     joined = described.join(rates.select(*[F.col(name).alias(f"in_{name}") for name in columns], "probability"), [f"in_{name}" for name in columns], "left")
     probability = F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(1.0))).otherwise(1.0)
-    drawn = hash_fraction(F.col("doc.doc_id"), 7)
+    drawn = hash_fraction(F.coalesce("doc.doc_id", F.xxhash64("doc.text")), 7)
     return joined.select("doc", "tokens", "topic", probability.alias("probability")).withColumn("sampled", drawn < F.col("probability"))
 
 

@@ -204,13 +204,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, per_cent: int =
     judged = stored(judged_rows(docs, shingle_size, per_cent), "judged")
     ids = judged.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("n"), F.bool_and("kept").alias("kept"))
     ids = stored(ids.where("n > 1 or not kept or _id is null"), "judged-ids")
-    known, same_id = docs.where("doc_id is not null"), docs["doc_id"] == F.col("_id")
-    single = known.join(ids.select("_id"), same_id, "left_anti")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))  # its column names may be any
+    known, same_id = rows.where("doc.doc_id is not null"), F.col("doc.doc_id") == F.col("_id")
+    single = known.join(ids.select("_id"), same_id, "left_anti").select("doc.*")
     repeated = ids.where("n > 1 or _id is null").select("_id")
     if repeated.isEmpty():
         return single
-    again = known.join(repeated, same_id, "left_semi").unionByName(docs.where("doc_id is null"))
-    again = stored(with_set_hashes(again, shingle_size), "repeated")
+    again = known.join(repeated, same_id, "left_semi").unionByName(rows.where("doc.doc_id is null"))
+    again = stored(with_set_hashes(again.select("doc.*"), shingle_size), "repeated")
     wordless = F.col("doc.doc_id").isNull() & (F.col("n_shingles") == 0)
     one = again.where(~wordless).groupBy(F.col("doc.doc_id").alias("_id"), *SET).agg(F.first("doc").alias("doc"))
     stay = judged.where("kept").select(F.col("doc_id").alias("_kept"), *SET).distinct()

@@ -21,21 +21,24 @@ from netpulse.llm.automaton import Automaton, compile_patterns, longest_match, m
 from netpulse.llm.tables import map_arrow, read_table
 
 
-KEY_LINE = re.compile(rb"-----(BEGIN|END) [A-Z ]*PRIVATE KEY-----+")
+#: The line that closes a key, after blanks, quotes and escaped line ends.
+KEY_END = re.compile(rb"""(?:[\s"'>]|\\[nr])*+-----END [A-Z ]*PRIVATE KEY-----+""")
 #: Headers and base64 after a key's first line. Between lines may be blanks, quotes and escaped line ends.
-#: A short piece counts only where it ends a line.
+#: A short piece counts only where it ends a line or the END line follows.
 KEY_BODY = re.compile(
-    rb"""(?:GAP(?:Proc-Type|DEK-Info):\x20?[^\s\\"']*+)*+(?:GAP[A-Za-z0-9+/=]{16,}+)*+(?:GAP[A-Za-z0-9+/=]++(?=["'\x20\t]*+(?:[\r\n\\]|\Z)))?""".replace(b"GAP", rb"""(?:[\s"'>]|\\[nr])*+""")
+    rb"""(?:GAP(?:Proc-Type|DEK-Info):\x20?[^\s\\"']*+)*+(?:GAP[A-Za-z0-9+/=]{16,}+)*+(?:GAP[A-Za-z0-9+/=]++(?=["'\x20\t]*+(?:[\r\n\\]|-----END|\Z)))?""".replace(b"GAP", rb"""(?:[\s"'>]|\\[nr])*+""")
 )
 
 
 def private_key_end(data: bytes, at: int) -> int:
     """Where the private key ends whose first line ends at ``at``.
 
-    That is after its END line or, if that is missing, after its last line of base64.
+    That is after its last line of base64, and after the END line if that comes
+    next. Whatever else stands between the two lines is no part of a key.
     """
-    line = KEY_LINE.search(data, at)
-    return line.end() if line and line[1] == b"END" else KEY_BODY.match(data, at).end()
+    body = KEY_BODY.match(data, at).end()
+    line = KEY_END.match(data, body)
+    return line.end() if line else body
 
 
 @dataclass(frozen=True)

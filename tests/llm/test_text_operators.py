@@ -116,6 +116,8 @@ def test_nothing_of_a_private_key_is_left(line_end, headers):
     assert clean(f"é {cut}\nsome words after it") == "é [PRIVATE_KEY]\nsome words after it"
     assert clean(f"{cut}\n{whole}\nend of it").replace("\n", "") == "[PRIVATE_KEY][PRIVATE_KEY]end of it"
     assert clean(f"{first} is how it begins") == "[PRIVATE_KEY] is how it begins"
+    prose = " is the first line of a key.\n" + "Then comes some text about it.\n" * 100 + f"The last line reads {last} and no more."
+    assert clean(first + prose) == "[PRIVATE_KEY]" + prose
 
 
 def shingles(text, size):
@@ -160,6 +162,9 @@ def test_one_of_repeated_rows_stays(spark):
     found = near_dedup.drop_near_duplicates(docs)
     assert found.columns == docs.columns
     assert sorted(r["source"] for r in found.collect()) == ["a", "b", "d", "e", "f", "g"]
+    clashing = docs.withColumnsRenamed({"score": "_id", "rank": "n", "n_chars": "doc"})
+    again = near_dedup.drop_near_duplicates(clashing)
+    assert again.columns == clashing.columns and again.count() == 6
 
 
 def test_raking_meets_reachable_targets():
@@ -181,6 +186,11 @@ def test_mixing_odd_rows(spark):
     assert mixing.mix_documents(docs).where(F.col("probability") > 1).count() == 0
 
 
+def test_documents_without_an_id_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(None, f"text number {i}", "en", "a") for i in range(300)])
+    assert 150 < mixing.sample_to_targets(docs, 0.7).count() < 260
+
+
 @pytest.mark.parametrize("sources", [400, 600])
 def test_every_source_has_its_own_target(spark, sources):
     cells = spark.range(sources).selectExpr("cast(id as string) source", "'en' lang", "0 topic", "1000 tokens")

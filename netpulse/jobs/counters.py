@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from netpulse.operators import anomalies, counters, stats
 from netpulse.plans.preprocess import choose_blocks, preprocess_default
 from netpulse.session import run_dir
-from netpulse.sources.tables import read_counter_snapshots
+from netpulse.sources.tables import read_counter_snapshots, read_table
 from netpulse.spec import COUNTER_SPEC
 
 SPEC = COUNTER_SPEC
@@ -91,6 +91,48 @@ SELECT host, grid_time, count(*)::BIGINT AS n_interfaces,
 FROM l WHERE rn = 1 GROUP BY host, grid_time"""
 
 
+def interface_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity report: how heavily each interface uses its line speed on average, at p95 and at its peak."""
+    snaps = read_counter_snapshots(spark, data_dir)
+    return counters.utilisation(snaps, read_table(spark, data_dir, "interface_speeds"), SPEC.with_blocks(choose_blocks(snaps, SPEC)))
+
+
+INTERFACE_UTILISATION_SQL = "WITH rr AS (" + COUNTER_RATES_RESET_SAFE_SQL + """),
+s AS (
+  SELECT host, interface, valid_from, max_by(speed_bps, speed_id) FILTER (WHERE speed_bps IS NOT NULL) AS speed_bps,
+    max(speed_id) AS latest, max(speed_id) FILTER (WHERE speed_bps IS NOT NULL) AS latest_known
+  FROM interface_speeds GROUP BY ALL
+),
+u AS (
+  SELECT rr.host, rr.interface, rr."timestamp",
+    CASE WHEN bytes_sent_per_sec IS NOT NULL AND bytes_recv_per_sec IS NOT NULL AND speed_bps > 0 AND latest = latest_known
+      THEN 8 * greatest(bytes_sent_per_sec, bytes_recv_per_sec) / speed_bps END AS u
+  FROM rr ASOF LEFT JOIN s ON rr.host = s.host AND rr.interface = s.interface AND rr."timestamp" >= s.valid_from
+)
+SELECT host, interface, count(*)::BIGINT AS rate_rows, count(u)::BIGINT AS known_rows, avg(u) AS mean_util,
+  quantile_cont(u, 0.95) AS p95_util, max(u) AS max_util,
+  arg_min("timestamp", (-u, "timestamp")) FILTER (WHERE u IS NOT NULL) AS peak_at
+FROM u GROUP BY host, interface"""
+
+
+def polling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the collector lost sight of an interface: every gap in its polling, and the polls missed."""
+    snaps = read_counter_snapshots(spark, data_dir)
+    return counters.polling_outages(snaps, SPEC.with_blocks(choose_blocks(snaps, SPEC)))
+
+
+POLLING_OUTAGES_SQL = """
+WITH t AS (SELECT DISTINCT host, interface, "timestamp" AS ts FROM counter_snapshots),
+g AS (
+  SELECT *, lag(ts) OVER (PARTITION BY host, interface ORDER BY ts) AS last_seen,
+    epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY host, interface ORDER BY ts)) AS d
+  FROM t
+),
+m AS (SELECT host, interface, median(d) AS m FROM g GROUP BY ALL)
+SELECT host, interface, last_seen, ts AS seen_again, (floor(d / m + 0.5) - 1)::BIGINT AS missed_polls
+FROM g JOIN m USING (host, interface) WHERE floor(d / m + 0.5) - 1 >= 1"""
+
+
 def interface_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and peak of each interface's traffic rate by hour of day."""
     return stats.hourly_profile(_rates(spark, data_dir), SPEC).select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netpulse.operators.demands import demand_statistics
 from netpulse.operators.features import expm1_restore
 from netpulse.plans.preprocess import preprocess_backbone as backbone_preset
 from netpulse.operators.blocked import choose_blocks
@@ -46,6 +47,12 @@ def matrix_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_xml.matrix_totals(read_matrix_files(spark, data_dir))
 
 
+def matrix_demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which node pairs carry each network's traffic: mean, p95, peak and share of every demand."""
+    files = matrix_xml.named_files(read_matrix_files(spark, data_dir))
+    return demand_statistics(matrix_xml.matrix_cells(files), ["network"], ["file_name"])
+
+
 SERIES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),

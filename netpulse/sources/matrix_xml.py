@@ -139,14 +139,18 @@ def matrix_totals(files: DataFrame) -> DataFrame:
     return with_totals(files, "network", "file_name")
 
 
+def named_files(files: DataFrame) -> DataFrame:
+    """The files whose name carries a bin time, chosen before any is parsed."""
+    return files.filter(F.col("file_name").rlike(INTRATM_NAME) & name_timestamp("file_name").isNotNull())
+
+
 def matrix_series(files: DataFrame) -> DataFrame:
     """Total traffic per matrix file whose name carries a bin time.
 
     Files are selected by name before any parsing. A copy with a suffix keeps
     its own row, so times can repeat.
     """
-    named = files.filter(F.col("file_name").rlike(INTRATM_NAME)).withColumn("timestamp", name_timestamp("file_name"))
-    named = named.filter(F.col("timestamp").isNotNull())
+    named = named_files(files).withColumn("timestamp", name_timestamp("file_name"))
     return with_totals(named, "network", "file_name", "timestamp").select(
         "network", "file_name", "timestamp", "total_bytes_per_sec"
     )

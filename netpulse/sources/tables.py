@@ -77,11 +77,22 @@ MODEL_FILE_SCHEMA = T.StructType(
     ]
 )
 
+INTERFACE_SPEED_SCHEMA = T.StructType(
+    [
+        T.StructField("speed_id", T.LongType()),
+        T.StructField("host", T.StringType()),
+        T.StructField("interface", T.StringType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("speed_bps", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "rate_samples": RATE_SAMPLE_SCHEMA,
     "counter_snapshots": COUNTER_SNAPSHOT_SCHEMA,
     "matrix_files": MATRIX_FILE_SCHEMA,
     "model_files": MODEL_FILE_SCHEMA,
+    "interface_speeds": INTERFACE_SPEED_SCHEMA,
 }
 
 

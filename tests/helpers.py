@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["rate_samples", "counter_snapshots", "matrix_files", "model_files"]
+TABLES = ["rate_samples", "counter_snapshots", "matrix_files", "model_files", "interface_speeds"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -58,7 +58,7 @@ BLOCKED_JOBS = [
     "lag_features", "drop_lag_warmup", "trend_index", "fill_missing", "median_interval", "future_timestamps",
     "last_value_baseline", "test_sequences", "validation_split", "minmax_scale", "preprocess_default",
     "align_features", "counter_rates", "counter_rates_reset_safe", "interface_hourly_profile",
-    "interface_anomaly_summary",
+    "interface_anomaly_summary", "interface_utilisation", "polling_outages",
 ]
 
 

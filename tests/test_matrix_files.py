@@ -8,8 +8,10 @@ from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import duckdb
+import numpy as np
 
 from netpulse.jobs import matrices
+from netpulse.operators.demands import demand_statistics
 
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
@@ -97,3 +99,30 @@ def test_log_space_restore_undoes_the_preset(spark, sf001):
     assert joined.count() == restored.count() > 0
     bad = joined.filter(F.abs(F.col("restored") - F.col("want")) > 1e-6 * F.greatest(F.lit(1.0), F.abs("want")))
     assert bad.count() == 0
+
+
+def test_demands_match_a_dom_walk(spark, odd):
+    demands: dict = {}
+    for net, name, content in _files(odd):
+        if re.match(r"IntraTM-\d{4}-(0[1-9]|1[0-2])-\d\d-\d\d-\d\d\.xml", name):
+            for src, dst, v in _cells(content):
+                if v is not None:
+                    one = demands.setdefault((net, src, dst), {})
+                    one[name] = one.get(name, 0.0) + v
+    totals: dict = {}
+    for (net, _, _), one in demands.items():
+        totals[net] = totals.get(net, 0.0) + sum(one.values())
+    found = {(r["network"], r["src_id"], r["dst_id"]): r for r in matrices.matrix_demand_report(spark, odd).collect()}
+    assert found.keys() == demands.keys() and demands
+    for pair, one in demands.items():
+        r, values = found[pair], list(one.values())
+        expected = [np.mean(values), np.percentile(values, 95), max(values), sum(values) / totals[pair[0]]]
+        assert r["n_files"] == len(values)
+        assert np.allclose([r["mean_kbps"], r["p95_kbps"], r["max_kbps"], r["share"]], expected)
+
+
+def test_demands_between_unnamed_nodes_and_without_traffic(spark):
+    rows = [("a", "f1", None, "x", 1.0), ("a", "f1", None, "x", 2.0), ("a", "f2", None, "x", 5.0), ("a", "f1", "x", None, 2.0), ("a", "f1", "x", "x", None), ("b", "f1", "x", "y", 0.0)]
+    cells = spark.createDataFrame(rows, "network string, file_name string, src_id string, dst_id string, kbps double")
+    found = sorted(map(tuple, demand_statistics(cells).collect()), key=str)
+    assert found == [("a", "x", None, 1, 2.0, 2.0, 2.0, 0.2), ("a", None, "x", 2, 4.0, 4.9, 5.0, 0.8), ("b", "x", "y", 1, 0.0, 0.0, 0.0, None)]

@@ -18,8 +18,9 @@ from netpulse.plans.preprocess import preprocess_default as preset
 from netpulse.plans.report import analysis_report as report
 from netpulse.plans.report import traffic_report
 from netpulse.session import run_dir, stored_copy
-from netpulse.sources.rate_files import write_csv, write_processed
+from netpulse.sources.rate_files import write_csv, write_datasets, write_processed
 from netpulse.sources.tables import RATE_COLUMNS, RATE_SAMPLE_SCHEMA, read_rate_samples
+from netpulse.sources.uploads import read_uploads
 from netpulse.spec import RATE_SPEC
 
 SPEC = RATE_SPEC
@@ -819,6 +820,15 @@ def rate_dataset_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return back.select(*RATE_SAMPLE_SCHEMA.fieldNames())
 
 
+def load_uploads(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of uploaded CSV files, whatever columns each brings, into the raw rate table.
+
+    The table is ``<out_dir>/table``, partitioned by dataset; loading into one
+    that exists replaces the uploaded datasets only. Returns the table read back.
+    """
+    return write_datasets(read_uploads(spark, folder), os.path.join(out_dir or run_dir(spark, "uploads"), "table"))
+
+
 RATE_DATASET_INGEST_SQL = RATES_CTE + """
 SELECT dataset, line_no, "timestamp", bytes_sent_per_sec, bytes_recv_per_sec, packets_sent_per_sec,
   packets_recv_per_sec, total_bytes_per_sec, errors, drops FROM r"""

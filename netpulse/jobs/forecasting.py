@@ -23,7 +23,7 @@ from netpulse.operators.sequences import split_label
 from netpulse.plans.preprocess import choose_blocks, preprocess_default
 from netpulse.session import run_dir
 from netpulse.sources.forecast_files import read_forecast_csv, with_fallback_times, write_forecast_csv
-from netpulse.sources.model_store import load_models, save_models
+from netpulse.sources.model_store import load_models, read_rows, replace_rows, save_models
 from netpulse.sources.tables import read_rate_samples
 from netpulse.spec import RATE_SPEC
 
@@ -40,6 +40,8 @@ class ModelRun:
     feature_cols: tuple[str, ...]
     #: Folder of the models; other settings over the same prepared rows have their own.
     store: str = ""
+    #: The datasets it worked on, if not all; their folder may hold models of others.
+    datasets: tuple[str, ...] | None = None
 
     @property
     def prepared(self) -> str:
@@ -61,6 +63,11 @@ class ModelRun:
 _RUNS: dict[tuple, ModelRun] = {}
 
 
+def trained_models(spark: SparkSession, run: ModelRun) -> DataFrame:
+    """The model rows of a run's own datasets."""
+    return read_rows(spark, run.models, run.datasets)
+
+
 def processed_rates(spark: SparkSession, data_dir: str, datasets: Sequence[str] | None = None) -> DataFrame:
     """The default preset over every rate dataset (blocked when a dataset is very long)."""
     raw = read_rate_samples(spark, data_dir, datasets)
@@ -86,7 +93,7 @@ def prepared_run(
     spec = SPEC.with_blocks(choose_blocks(raw, SPEC))
     processed = preprocess_default(raw, spec)
     feats = tuple(modeling.select_features(processed.schema, SPEC))
-    run = ModelRun(out_dir or run_dir(spark, "models"), feats)
+    run = ModelRun(out_dir or run_dir(spark, "models"), feats, datasets=_names_key(datasets))
     prepared = modeling.prepare_rows(processed, spec, feats, test_size)
     prepared.write.mode("overwrite").parquet(run.prepared)
     prepared = spark.read.parquet(run.prepared)
@@ -120,7 +127,7 @@ def model_run(
 
     Writes ``prepared`` (scaled 2-D model rows), ``scalers`` and ``models``
     below ``out_dir`` (default: the prepared run's folder). ``datasets`` names
-    those to work on, else all are. The jobs below pass their ``settings`` here.
+    those to work on, else all are; models of others that ``out_dir`` holds stay. The jobs below pass their ``settings`` here.
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), L, seed, test_size, _names_key(datasets), epochs, batch_size, _source_version(spark, data_dir))
     if out_dir is None and key in _RUNS:
@@ -188,7 +195,7 @@ def training_status(spark: SparkSession, data_dir: str, L: int = modeling.DEFAUL
 def lstm_train(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """One two-layer LSTM per dataset with early stopping; the stored model rows' summary."""
     run = model_run(spark, data_dir, **settings)
-    models = spark.read.parquet(run.models)
+    models = trained_models(spark, run)
     trained = F.col("status") == "ok"
     return models.select(
         "dataset", "status", *[F.when(trained, F.col(c)).alias(c) for c in ("n_train", "n_val")], "n_weights", "epochs_run", "best_val_loss", "history"
@@ -199,7 +206,7 @@ def lstm_score(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """One-step predictions of each dataset's model for every test window."""
     run = model_run(spark, data_dir, **settings)
     prepared = spark.read.parquet(run.prepared)
-    models = spark.read.parquet(run.models)
+    models = trained_models(spark, run)
     return modeling.score_test_windows(prepared, models, SPEC)
 
 
@@ -211,7 +218,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str, steps: int = DEFAULT_
     """Each dataset's next ``steps`` values, each prediction fed back into the input window."""
     run = model_run(spark, data_dir, **settings)
     prepared = spark.read.parquet(run.prepared)
-    models = spark.read.parquet(run.models)
+    models = trained_models(spark, run)
     paths = modeling.forecast_paths(prepared, models, SPEC, steps=steps)
     times = _forecast_times(prepared, steps)
     out = paths.join(times, ["dataset", "t"], "left")
@@ -223,7 +230,7 @@ def forecast_with_lag_feedback(spark: SparkSession, data_dir: str, steps: int =
     lag of the target, with the calendar features moved on by the median step."""
     run = model_run(spark, data_dir, **settings)
     prepared = spark.read.parquet(run.prepared)
-    models = spark.read.parquet(run.models)
+    models = trained_models(spark, run)
     paths = modeling.forecast_paths(prepared, models, SPEC, steps=steps, feedback="lags")
     times = _forecast_times(prepared, steps)
     out = paths.join(times, ["dataset", "t"], "left")
@@ -241,7 +248,7 @@ def mc_forecast(
     """``simulations`` forecast paths per dataset with dropout on, for uncertainty bands."""
     run = model_run(spark, data_dir, **settings)
     prepared = spark.read.parquet(run.prepared)
-    models = spark.read.parquet(run.models)
+    models = trained_models(spark, run)
     paths = modeling.forecast_paths(prepared, models, SPEC, steps=steps, simulations=simulations, dropout=True, seed=seed)
     return paths.select("dataset", "sim", "t", "value")
 
@@ -253,10 +260,10 @@ def forecast_bands_from_models(spark: SparkSession, data_dir: str, simulations:
 
 def _store_metrics(spark: SparkSession, run: ModelRun) -> None:
     """Score the test windows of a run's models and store their metrics beside them."""
-    models = spark.read.parquet(run.models)
+    models = trained_models(spark, run)
     scored = modeling.score_test_windows(spark.read.parquet(run.prepared), models, SPEC)
     metrics = evaluation.regression_metrics(scored, ["dataset"])
-    models.select("dataset", "model_name").join(metrics, "dataset", "left").write.mode("overwrite").parquet(run.metrics)
+    replace_rows(models.select("dataset", "model_name").join(metrics, "dataset", "left"), run.metrics)
 
 
 def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
@@ -266,9 +273,9 @@ def train_and_store_models(spark: SparkSession, data_dir: str, out_dir: str | No
     test metrics in original units (also written as ``metrics``).
     """
     run = model_run(spark, data_dir, out_dir=out_dir, **settings)
-    models = spark.read.parquet(run.models)
+    models = trained_models(spark, run)
     _store_metrics(spark, run)
-    stored = spark.read.parquet(run.metrics)
+    stored = read_rows(spark, run.metrics, run.datasets)
     out = models.select("dataset", "model_name", "status", "n_train", "n_val", "epochs_run", "feature_cols").join(
         stored.drop("model_name"), "dataset", "left"
     )
@@ -283,6 +290,7 @@ def model_store(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     run = model_run(spark, data_dir, **settings)
     _store_metrics(spark, run)
     models = load_models(spark, run.store)
+    models = models if run.datasets is None else models.filter(F.col("dataset").isin(list(run.datasets)))
     return models.select(
         "dataset", "model_name", "model_type", "status", "seed", "sequence_length", "units", "dropout",
         "n_weights", F.size("weights").alias("stored_weights"), "feature_cols", "feature_min", "feature_max",
@@ -305,7 +313,7 @@ def forecast_from_models(
     one-minute steps from ``start`` are used. Returns the rows read back.
     """
     run = model_run(spark, data_dir, **settings)
-    models = spark.read.parquet(run.models)
+    models = trained_models(spark, run)
     processed = processed_rates(spark, data_dir, settings.get("datasets"))
     feats = list(run.feature_cols)
     aligned = modeling.align_features(processed, feats, ["dataset", "line_no", "timestamp"])

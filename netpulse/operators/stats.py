@@ -236,25 +236,23 @@ def correlation_matrix(df: DataFrame, spec: SeriesSpec, columns: Sequence[str])
     """Pearson r for every ordered pair, diagonal included, in one aggregate pass.
 
     r is NULL when fewer than two rows have both values or either column is
-    constant over them; each unordered pair is computed once and mirrored.
+    constant over them. Each row gives one entry for each unordered pair, so a
+    pair's count, means and co-moments are one state, merged before the
+    shuffle, and the plan stays small however many columns there are.
     """
     cols = list(columns)
-    x = df.select(*spec.keys, *[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for a_i, a in enumerate(cols):
-        for b in cols[a_i:]:
-            if a == b:
-                ok = (F.count(a) >= 2) & (F.min(a) < F.max(a))
-                aggs.append(F.when(ok, F.lit(1.0)).alias(f"{a}__{b}"))
-            else:
-                aggs.append(pearson(a, b).alias(f"{a}__{b}"))
-    wide = x.groupBy(*spec.keys).agg(*aggs)
-    entries = []
-    for a_i, a in enumerate(cols):
-        for b_i, b in enumerate(cols):
-            src = f"{a}__{b}" if a_i <= b_i else f"{b}__{a}"
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(src).alias("r")))
-    return wide.select(*spec.keys, F.inline(F.array(*entries)))
+    values = [F.col(c).cast("double") for c in cols]
+    entries = [
+        F.struct(F.lit(i).alias("_a"), F.lit(j).alias("_b"), values[i].alias("_x"), values[j].alias("_y"))
+        for i in range(len(cols)) for j in range(i, len(cols))
+    ]
+    pairs = df.select(*spec.keys, F.inline(F.array(*entries))).groupBy(*spec.keys, "_a", "_b").agg(pearson("_x", "_y").alias("r"))
+    a, b = F.col("_a"), F.col("_b")
+    both = F.when(a == b, F.array(F.struct(a, b))).otherwise(F.array(F.struct(a, b), F.struct(b.alias("_a"), a.alias("_b"))))
+    r = F.when((a == b) & F.col("r").isNotNull(), 1.0).otherwise(F.col("r"))
+    names = F.lit(cols)
+    mirrored = pairs.select(*spec.keys, r.alias("r"), F.explode(both).alias("_p"))
+    return mirrored.select(*spec.keys, F.get(names, "_p._a").alias("col_a"), F.get(names, "_p._b").alias("col_b"), "r")
 
 
 def time_gaps(df: DataFrame, spec: SeriesSpec) -> DataFrame:

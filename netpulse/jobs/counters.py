@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.operators import anomalies, counters, stats
+from netpulse.operators import anomalies, binned, counters, stats
 from netpulse.plans.preprocess import choose_blocks, preprocess_default
 from netpulse.session import run_dir
 from netpulse.sources.tables import read_counter_snapshots, read_table
@@ -184,6 +184,100 @@ SELECT host, interface, count(*)::BIGINT AS rate_rows, (count(*) FILTER (WHERE a
 FROM z GROUP BY host, interface"""
 
 
+def anomaly_incidents(spark: SparkSession, data_dir: str, threshold: float = 3.0, quiet_minutes: float = 10) -> DataFrame:
+    """When each host's traffic was anomalous, on which interfaces and by how much.
+
+    Rates that cross a counter reset are unknown, so a reboot is no incident.
+    """
+    snaps = read_counter_snapshots(spark, data_dir)
+    plan = choose_blocks(snaps, SPEC)
+    rates = counters.counter_rates(snaps, SPEC, reset_safe=True, blocks=plan)
+    scored = anomalies.zscore_in_series(rates, SPEC.with_blocks(plan), threshold)
+    return anomalies.incidents(scored, SPEC, quiet_seconds=60 * quiet_minutes)
+
+
+ANOMALY_INCIDENTS_SQL = "WITH rr AS (" + COUNTER_RATES_RESET_SAFE_SQL + """),
+s AS (
+  SELECT host, interface, avg(total_bytes_per_sec) AS m, stddev_samp(total_bytes_per_sec) AS sd,
+    min(total_bytes_per_sec) AS lo, max(total_bytes_per_sec) AS hi
+  FROM rr GROUP BY host, interface
+),
+a AS (
+  SELECT rr.*, abs((total_bytes_per_sec - m) / sd) AS z FROM rr JOIN s USING (host, interface)
+  WHERE lo < hi AND abs((total_bytes_per_sec - m) / sd) > 3
+),
+g AS (SELECT *, coalesce(epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) > 600000000, true) AS new FROM a WINDOW w AS (PARTITION BY host ORDER BY "timestamp")),
+n AS (SELECT *, sum(new::INT) OVER (PARTITION BY host ORDER BY "timestamp") AS incident FROM g)
+SELECT host, min("timestamp") AS started_at, max("timestamp") AS ended_at, count(*)::BIGINT AS n_samples,
+  list_sort(list(DISTINCT interface)) AS interfaces, max(z) AS max_abs_z, max(total_bytes_per_sec) AS peak_bytes_per_sec
+FROM n GROUP BY host, incident"""
+
+
+def traffic_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that every interface, every host and the whole network sent and received each day."""
+    snaps = read_counter_snapshots(spark, data_dir)
+    return binned.volume_report(snaps, SPEC.with_blocks(choose_blocks(snaps, SPEC)))
+
+
+def _increases_cte(counters_: list[str]) -> str:
+    """DuckDB: every known increase ``inc`` of a counter ``c`` from time ``a`` to ``b``, in microseconds."""
+    known = " UNION ALL ".join(
+        f"""SELECT host, interface, '{c}' AS c, epoch_us("timestamp") AS b, arg_max({c}, poll_id) AS v
+  FROM counter_snapshots WHERE {c} IS NOT NULL GROUP BY ALL"""
+        for c in counters_
+    )
+    return f"""
+WITH known AS ({known}),
+steps AS (SELECT *, lag(b) OVER w AS a, v - lag(v) OVER w AS inc FROM known WINDOW w AS (PARTITION BY host, interface, c ORDER BY b)),
+up AS (SELECT * FROM steps WHERE inc >= 0)"""
+
+
+def _binned_cte(step: int) -> str:
+    """DuckDB: the parts of the increases in bins of ``step`` microseconds, with the time ``us`` they cover."""
+    return f""",
+cut AS (SELECT *, unnest(generate_series(a // {step}, (b - 1) // {step})) AS bin FROM up),
+parts AS (SELECT *, least(b, (bin + 1) * {step}) - greatest(a, bin * {step}) AS us FROM cut)"""
+
+
+TRAFFIC_VOLUME_REPORT_SQL = _increases_cte(["bytes_sent", "bytes_recv"]) + _binned_cte(86_400_000_000) + """,
+days AS (
+  SELECT make_timestamp(bin * 86400000000)::DATE AS day, host, interface,
+    sum(inc::DOUBLE * us / (b - a)) FILTER (WHERE c = 'bytes_sent') AS bytes_sent,
+    sum(inc::DOUBLE * us / (b - a)) FILTER (WHERE c = 'bytes_recv') AS bytes_recv,
+    coalesce(sum(us) FILTER (WHERE c = 'bytes_sent'), 0) / 1e6 AS sent_seconds,
+    coalesce(sum(us) FILTER (WHERE c = 'bytes_recv'), 0) / 1e6 AS recv_seconds
+  FROM parts GROUP BY ALL
+)
+SELECT 'interface' AS level, * FROM days
+UNION ALL
+SELECT 'host', day, host, NULL, sum(bytes_sent), sum(bytes_recv), sum(sent_seconds), sum(recv_seconds) FROM days GROUP BY day, host
+UNION ALL
+SELECT 'all', day, NULL, NULL, sum(bytes_sent), sum(bytes_recv), sum(sent_seconds), sum(recv_seconds) FROM days GROUP BY day"""
+
+
+def regular_rate_series(spark: SparkSession, data_dir: str, step_seconds: int = 60) -> DataFrame:
+    """Each interface's rates on a regular time grid, so that lags and windows span fixed times."""
+    snaps = read_counter_snapshots(spark, data_dir)
+    return binned.regular_rates(snaps, SPEC.with_blocks(choose_blocks(snaps, SPEC)), step_seconds)
+
+
+REGULAR_RATE_SERIES_SQL = _increases_cte(list(counters.RATE_OF)) + _binned_cte(60_000_000) + """,
+rate AS (SELECT host, interface, bin, c, sum(inc::DOUBLE * us / (b - a)) / (sum(us) / 1e6) AS r FROM parts GROUP BY ALL),
+wide AS (
+  SELECT host, interface, bin, max(r) FILTER (WHERE c = 'bytes_sent') AS bs, max(r) FILTER (WHERE c = 'bytes_recv') AS br,
+    max(r) FILTER (WHERE c = 'packets_sent') AS ps, max(r) FILTER (WHERE c = 'packets_recv') AS pr
+  FROM rate GROUP BY ALL
+),
+snap AS (SELECT DISTINCT ON (host, interface, "timestamp") *, epoch_us("timestamp") AS seen_us FROM counter_snapshots ORDER BY host, interface, "timestamp", poll_id DESC),
+grid AS (SELECT host, interface, unnest(generate_series(min(seen_us) // 60000000, max(seen_us) // 60000000)) AS bin FROM snap GROUP BY ALL),
+ends AS (SELECT *, (bin + 1) * 60000000 AS bin_end FROM grid)
+SELECT e.host, e.interface, make_timestamp(e.bin * 60000000) AS "timestamp", bs AS bytes_sent_per_sec, br AS bytes_recv_per_sec,
+  ps AS packets_sent_per_sec, pr AS packets_recv_per_sec, bs + br AS total_bytes_per_sec,
+  errin + errout AS errors, dropin + dropout AS drops
+FROM ends e ASOF JOIN snap s ON e.host = s.host AND e.interface = s.interface AND e.bin_end > s.seen_us
+LEFT JOIN wide w ON e.host = w.host AND e.interface = w.interface AND e.bin = w.bin"""
+
+
 INTERFACE_SERIES_COLUMNS = ["host", "interface", "poll_id"]
 
 

@@ -8,10 +8,10 @@ series whose values are all equal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from netpulse.functions import zscore
+from netpulse.functions import micros_between, micros_since_epoch, zscore
 from netpulse.operators.series import attach, value_stats
 from netpulse.spec import SeriesSpec
 
@@ -77,3 +77,37 @@ def anomaly_summary(df: DataFrame, spec: SeriesSpec) -> DataFrame:
         F.avg(F.when(flag, v)).alias("anomaly_mean"),
         F.max(F.when(flag, v)).alias("anomaly_max"),
     )
+
+
+def incidents(df: DataFrame, spec: SeriesSpec, by: str = "host", member: str = "interface", quiet_seconds: float = 600) -> DataFrame:
+    """Group anomalous rows that follow one another closely into incidents.
+
+    ``df`` has ``z_score`` and ``is_anomaly``. Within each ``by``, whatever its
+    ``member``, an anomalous row at most ``quiet_seconds`` after the one before
+    it belongs to the same incident. Rows without a time are left out.
+
+    Rows in one slot of ``quiet_seconds`` always belong together, so they are
+    aggregated first: one task then orders a host's slots, whose number depends
+    on the time covered and not on the rows.
+    """
+    ts, quiet = F.col(spec.time_col), max(0, round(quiet_seconds * 1e6))
+    slot = F.floor(micros_since_epoch(ts) / F.lit(max(1, quiet)))
+    slots = df.where(F.col("is_anomaly") & ts.isNotNull()).groupBy(by, slot.alias("_slot")).agg(
+        F.min(ts).alias("started_at"),
+        F.max(ts).alias("ended_at"),
+        F.count(F.lit(1)).alias("n_samples"),
+        F.collect_set(member).alias("_members"),
+        F.max(F.abs("z_score")).alias("max_abs_z"),
+        F.max(spec.value_col).alias("_peak"),
+    )
+    order = Window.partitionBy(by).orderBy("_slot")
+    apart = F.coalesce(micros_between(F.lag("ended_at").over(order), "started_at") > quiet, F.lit(True))
+    numbered = slots.withColumn("_new", apart.cast("int")).withColumn("_incident", F.sum("_new").over(order))
+    return numbered.groupBy(by, "_incident").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("n_samples").alias("n_samples"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_members")))).alias(f"{member}s"),
+        F.max("max_abs_z").alias("max_abs_z"),
+        F.max("_peak").alias("peak_bytes_per_sec"),
+    ).drop("_incident")

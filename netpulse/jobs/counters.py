@@ -269,7 +269,7 @@ wide AS (
   FROM rate GROUP BY ALL
 ),
 snap AS (SELECT DISTINCT ON (host, interface, "timestamp") *, epoch_us("timestamp") AS seen_us FROM counter_snapshots ORDER BY host, interface, "timestamp", poll_id DESC),
-grid AS (SELECT host, interface, unnest(generate_series(min(seen_us) // 60000000, max(seen_us) // 60000000)) AS bin FROM snap GROUP BY ALL),
+grid AS (SELECT host, interface, unnest(generate_series(min(seen_us) // 60000000, max(seen_us) // 60000000)) AS bin FROM snap GROUP BY host, interface),
 ends AS (SELECT *, (bin + 1) * 60000000 AS bin_end FROM grid)
 SELECT e.host, e.interface, make_timestamp(e.bin * 60000000) AS "timestamp", bs AS bytes_sent_per_sec, br AS bytes_recv_per_sec,
   ps AS packets_sent_per_sec, pr AS packets_recv_per_sec, bs + br AS total_bytes_per_sec,

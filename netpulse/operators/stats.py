@@ -155,20 +155,21 @@ def weekday_profile(df: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, spec: SeriesSpec, bins: int = 50) -> DataFrame:
+def histogram(df: DataFrame, spec: SeriesSpec, bins: int = 50, ranges: DataFrame | None = None) -> DataFrame:
     """Equal-width bins over [min, max] per series, empty bins kept.
 
     ``bins`` is clamped to 2..200; a constant series spans v +- 0.5. Edges are
     ``b * ((hi - lo) / bins) + lo`` and the last edge is ``hi``; a bin holds
     edge_b <= v < edge_{b+1}, the last bin also v = hi. The bin index from the
     division is corrected against those exact edges, which is where
-    ``width_bucket`` and a plain floor disagree with NumPy.
+    ``width_bucket`` and a plain floor disagree with NumPy. ``ranges`` has each
+    series' ``min`` and ``max`` where they are known already, which saves a pass.
     """
     nb = clamp(bins, 2, 200)
     v = F.col(spec.value_col)
-    bounds = df.groupBy(*spec.keys).agg(F.min(v).alias("_lo0"), F.max(v).alias("_hi0")).filter(
-        F.col("_lo0").isNotNull()
-    )
+    if ranges is None:
+        ranges = df.groupBy(*spec.keys).agg(F.min(v).alias("min"), F.max(v).alias("max"))
+    bounds = ranges.select(*spec.keys, F.col("min").alias("_lo0"), F.col("max").alias("_hi0")).filter(F.col("_lo0").isNotNull())
     same = F.col("_lo0") == F.col("_hi0")
     bounds = bounds.select(
         *spec.keys,

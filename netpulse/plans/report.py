@@ -1,7 +1,9 @@
 """Per-series reports: the dashboard report and the text report.
 
-Every section is a grouped aggregate with one row per series; sections are
-joined on the series keys. Arrays inside a report are bounded by
+Each report takes three passes over the rows: grouping sets give the totals and
+the profiles by hour and weekday, one sort of each series finds the rows that are
+shown by themselves, and the third pass counts the histogram or describes the
+columns. Sections are joined on the series keys. Arrays inside a report are bounded by
 construction (10 peaks, 10 anomaly samples, 24 hours, 7 weekdays, at most
 200 histogram bins, a downsampled timeline of about ``timeline_max_points``
 points), so collecting them per series never gathers an unbounded group. A
@@ -10,23 +12,113 @@ section whose input columns are missing is NULL.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netpulse.functions import micros_between
+from netpulse.functions import BYTES_PER_MB, WEEKDAY_LABELS, micros_between, weekday_monday0
 from netpulse.operators import series as ser
 from netpulse.operators import stats
+from netpulse.session import cut_lineage
 from netpulse.sources.tables import RATE_COLUMNS
 from netpulse.spec import SeriesSpec
 
+QUANTILES = {"median": 0.5, "p95": 0.95, "p99": 0.99}
 
-def _join_all(base: DataFrame, parts: list[DataFrame], keys) -> DataFrame:
-    out = base
-    for p in parts:
-        out = out.join(p, list(keys), "left")
-    return out
+
+def _listed(entry: Column) -> Column:
+    """Aggregate: the entries that are not NULL, in order; NULL without any."""
+    entries = F.array_sort(F.collect_list(entry))
+    return F.when(F.size(entries) > 0, entries)
+
+
+def _profiles(df: DataFrame, spec: SeriesSpec, totals: Sequence[str] = ()) -> DataFrame:
+    """One row per series with its totals and its profiles by hour and weekday, from one pass.
+
+    ``all`` holds the row count, first and last time, statistics of the value,
+    those of the anomalous values, and the sums of the columns in ``totals``.
+    """
+    keys, ts = [F.col(k) for k in spec.keys], F.col(spec.time_col)
+    value = F.col(spec.value_col) if spec.value_col in df.columns else F.lit(None).cast("double")
+    flag = F.col("is_anomaly") if "is_anomaly" in df.columns else F.lit(False)
+    rows = df.select(*keys, *totals, ts.alias("_at"), value.alias("_v"), flag.alias("_flag"), F.hour(ts).alias("hour"), weekday_monday0(ts).alias("day_of_week"))
+    hour, day, v, flagged = F.col("hour"), F.col("day_of_week"), F.col("_v"), F.when(F.col("_flag"), F.col("_v"))
+    cells = rows.groupingSets([keys, [*keys, hour], [*keys, day]], *keys, hour, day).agg(
+        F.grouping("hour").alias("_no_hour"),
+        F.grouping("day_of_week").alias("_no_day"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("_at").alias("start"),
+        F.max("_at").alias("end"),
+        F.count(v).alias("n"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("_std"),
+        F.count_if("_flag").cast("long").alias("anomalies"),
+        F.avg(flagged).alias("anomaly_mean"),
+        F.max(flagged).alias("anomaly_max"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(f"total_{c}") for c in totals],
+    )
+    std, name = F.coalesce("_std", F.lit(0.0)).alias("std"), F.get(F.lit(WEEKDAY_LABELS), day).alias("day_name")
+    overall = ["rows", "start", "end", "min", "max", "mean", F.when(F.col("n") == 1, 0.0).otherwise(F.col("_std")).alias("std")]
+    overall += ["anomalies", "anomaly_mean", "anomaly_max", *[f"total_{c}" for c in totals]]
+    return cells.groupBy(*keys).agg(
+        F.first(F.when((F.col("_no_hour") == 1) & (F.col("_no_day") == 1), F.struct(*overall)), True).alias("all"),
+        _listed(F.when((F.col("_no_hour") == 0) & hour.isNotNull(), F.struct("hour", "mean", std, "max"))).alias("hourly"),
+        _listed(F.when((F.col("_no_day") == 0) & day.isNotNull(), F.struct("day_of_week", name, "mean", std, "max"))).alias("daily"),
+    )
+
+
+def _shown_rows(df: DataFrame, spec: SeriesSpec, peaks: int, samples: int, points: int | None = None) -> DataFrame:
+    """One row per series with its largest values, first anomalies and a thinned timeline.
+
+    Positions, ranks and, with a timeline, the quantiles in ``QUANTILES`` come
+    from one sort of each series. With a block plan each list is found by itself, so
+    that no task holds a long series.
+    """
+    keys, v = list(spec.keys), F.col(spec.value_col)
+    scored = "is_anomaly" in df.columns and "z_score" in df.columns
+    shown = [*keys, F.col(spec.time_col).alias("timestamp"), v.alias("value"), (F.col("z_score") if scored else F.lit(None).cast("double")).alias("z_score")]
+    none = F.lit(None).cast("long")
+    quantiles = F.lit(None).cast("array<double>")
+    if spec.blocks is not None:
+        from netpulse.operators import blocked
+
+        def part(rows: DataFrame, number: str, name: str) -> DataFrame:
+            return rows.select(*shown, *[(F.col(number).cast("long") if n == name else none).alias(n) for n in ("_peak", "_sample", "_point")])
+
+        rows = part(stats.top_peaks(df, spec, peaks), "rank", "_peak")
+        if scored:
+            rows = rows.unionByName(part(stats.first_k_flagged(df, spec, "is_anomaly", samples), "rank", "_sample"))
+        if points:
+            rows = rows.unionByName(part(ser.stride_downsample(df, spec, points), "i", "_point"))
+            exact = blocked.exact_quantiles(df, spec, spec.value_col, list(QUANTILES.values()))
+            rows = ser.attach(rows, exact.select(*keys, F.array(*[f"q{i}" for i in range(len(QUANTILES))]).alias("_q")), keys)
+            quantiles = F.col("_q")
+    else:
+        largest_first = Window.partitionBy(*keys).orderBy(v.desc_nulls_last(), *spec.order_cols)
+        found = [F.when(v.isNotNull(), F.row_number().over(largest_first)).cast("long").alias("_peak")]
+        found += [F.when(F.col("is_anomaly"), F.count_if("is_anomaly").over(spec.running())).cast("long").alias("_sample") if scored else none.alias("_sample")]
+        if points:
+            step = F.greatest(F.lit(1), F.floor(F.count(F.lit(1)).over(spec.group()) / F.lit(ser.clamp(points, 10, 5000))))
+            found += [(F.row_number().over(spec.window()) - 1).cast("long").alias("_i"), step.alias("_step"), F.percentile(v, list(QUANTILES.values())).over(spec.group()).alias("_q")]
+            quantiles = F.col("_q")
+        rows = df.select(*shown, *found)
+        kept = {"_peak": F.when(F.col("_peak") <= peaks, F.col("_peak")), "_sample": F.when(F.col("_sample") <= samples, F.col("_sample"))}
+        kept["_point"] = F.when(F.col("_i") % F.col("_step") == 0, F.col("_i")) if points else none
+        rows = rows.withColumns(kept).where(F.coalesce(*kept).isNotNull())
+
+    def listed(number: str, *fields: str) -> Column:
+        entries = _listed(F.when(F.col(number).isNotNull(), F.struct(number, *fields)))
+        return F.transform(entries, lambda x: F.struct(*[x[f].alias(f) for f in fields]))
+
+    return rows.groupBy(*keys).agg(
+        listed("_peak", "timestamp", "value").alias("peaks"),
+        listed("_sample", "timestamp", "value", "z_score").alias("samples"),
+        listed("_point", "timestamp", "value").alias("timeline"),
+        F.first(quantiles).alias("quantiles"),
+    )
 
 
 def analysis_report(
@@ -40,80 +132,45 @@ def analysis_report(
     """One row per series: profile, statistics, peaks, hourly and weekday profiles,
     anomalies, histogram and downsampled timeline."""
     keys = list(spec.keys)
-    v = spec.value_col
-    has_v = v in df.columns
-    has_flag = "is_anomaly" in df.columns and "z_score" in df.columns
-    base = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.struct(F.min(spec.time_col).alias("start"), F.max(spec.time_col).alias("end")).alias("period"),
-    ).withColumn("columns", F.array(*[F.lit(c) for c in df.columns]))
-    parts = []
-    if has_v:
-        s = stats.summary_stats(df, spec)
-        parts.append(
-            s.select(*keys, F.struct("min", "max", "mean", "median", "std", "p95", "p99").alias("stats"))
-        )
-        peaks = stats.top_peaks(df, spec, top_n_peaks)
-        parts.append(
-            peaks.groupBy(*keys).agg(
-                F.array_sort(F.collect_list(F.struct("rank", spec.time_col, v))).alias("_p")
-            ).select(*keys, F.transform("_p", lambda x: F.struct(x[spec.time_col].alias("timestamp"), x[v].alias("value"))).alias("peaks"))
-        )
-        hourly = stats.hourly_profile(df, spec)
-        parts.append(
-            hourly.groupBy(*keys).agg(
-                F.array_sort(F.collect_list(F.struct("hour", "mean", "std", "max"))).alias("hourly")
-            )
-        )
-        daily = stats.weekday_profile(df, spec)
-        parts.append(
-            daily.groupBy(*keys).agg(
-                F.array_sort(F.collect_list(F.struct("day_of_week", "mean", "std", "max"))).alias("daily")
-            )
-        )
-        hist = stats.histogram(df, spec, bins)
-        parts.append(
-            hist.groupBy(*keys).agg(
-                F.array_sort(F.collect_list(F.struct("bin", "lower", "upper", "count"))).alias("_h")
-            ).select(
-                *keys,
+    out = cut_lineage(_profiles(df, spec))
+    sections = {
+        "rows": F.col("all.rows"),
+        "columns": F.lit(df.columns),
+        "stats": None,
+        "period": F.struct("all.start", "all.end"),
+        **dict.fromkeys(["peaks", "hourly", "daily", "anomalies", "distribution", "timeline"]),
+    }
+    if spec.value_col in df.columns:
+        hist = stats.histogram(df, spec, bins, out.select(*keys, "all.min", "all.max"))
+        hist = hist.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("bin", "lower", "upper", "count"))).alias("_h"))
+        out = _joined(_joined(out, _shown_rows(df, spec, top_n_peaks, anomaly_samples, timeline_max_points), keys), hist, keys)
+        quantiles = [F.get("quantiles", F.lit(i)).alias(q) for i, q in enumerate(QUANTILES)]
+        sections |= {
+            "stats": F.struct("all.min", "all.max", "all.mean", quantiles[0], "all.std", *quantiles[1:]),
+            "peaks": F.col("peaks"),
+            "hourly": F.col("hourly"),
+            "daily": F.transform("daily", lambda x: x.dropFields("day_name")),
+            "distribution": F.when(
+                F.col("_h").isNotNull(),
                 F.struct(
-                    F.concat(F.transform("_h", lambda x: x["lower"]), F.array(F.element_at("_h", -1)["upper"])).alias("bin_edges"),
-                    F.transform("_h", lambda x: x["count"]).alias("counts"),
-                ).alias("distribution"),
-            )
-        )
-        tl = ser.stride_downsample(df, spec, timeline_max_points)
-        parts.append(
-            tl.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("i", spec.time_col, v))).alias("_t")).select(
-                *keys, F.transform("_t", lambda x: F.struct(x[spec.time_col].alias("timestamp"), x[v].alias("value"))).alias("timeline")
-            )
-        )
-    if has_v and has_flag:
-        flag = F.col("is_anomaly")
-        summary = df.groupBy(*keys).agg(
-            F.count_if(flag).cast("long").alias("_count"),
-            F.try_divide(F.count_if(flag).cast("double"), F.count(F.lit(1)).cast("double")).alias("_ratio"),
-        )
-        first = stats.first_k_flagged(df, spec, "is_anomaly", anomaly_samples)
-        samples = first.groupBy(*keys).agg(
-            F.array_sort(F.collect_list(F.struct("rank", spec.time_col, v, "z_score"))).alias("_s")
-        )
-        an = summary.join(samples, keys, "left").select(
-            *keys,
-            F.struct(
-                F.col("_count").alias("count"),
-                F.col("_ratio").alias("ratio"),
-                F.coalesce(
-                    F.transform("_s", lambda x: F.struct(x[spec.time_col].alias("timestamp"), x[v].alias("value"), x["z_score"].alias("z_score"))),
-                    F.array().cast("array<struct<timestamp:timestamp_ntz,value:double,z_score:double>>"),
-                ).alias("samples"),
-            ).alias("anomalies"),
-        )
-        parts.append(an)
-    out = _join_all(base, parts, keys)
-    cols = ["rows", "columns", "stats", "period", "peaks", "hourly", "daily", "anomalies", "distribution", "timeline"]
-    return out.select(*keys, *[F.col(c) if c in out.columns else F.lit(None).alias(c) for c in cols])
+                    F.concat(F.col("_h.lower"), F.array(F.element_at("_h", -1)["upper"])).alias("bin_edges"),
+                    F.col("_h.count").alias("counts"),
+                ),
+            ),
+            "timeline": F.col("timeline"),
+        }
+        if "is_anomaly" in df.columns and "z_score" in df.columns:
+            ratio = F.col("all.anomalies").cast("double") / F.col("all.rows")
+            samples = F.coalesce("samples", F.array().cast(out.schema["samples"].dataType))
+            sections["anomalies"] = F.struct(F.col("all.anomalies").alias("count"), ratio.alias("ratio"), samples.alias("samples"))
+    return out.select(*keys, *[(F.lit(None) if c is None else c).alias(name) for name, c in sections.items()])
+
+
+def _joined(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a section; without keys both sides are the one row of the single series."""
+    if keys:
+        return left.join(right, list(keys), "left")
+    return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
 
 
 def _fmt(x: Column, digits: int = 2) -> Column:
@@ -140,49 +197,38 @@ def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomal
     Returns the sections as columns and the printable text in ``report``.
     """
     keys = list(spec.keys)
-    v = spec.value_col
-    present = [c for c in columns if c in df.columns]
-    desc = stats.describe_columns(df, spec, present)
+    totals = [c for c in ("errors", "drops") if c in df.columns]
+    desc = stats.describe_columns(df, spec, [c for c in columns if c in df.columns])
     desc = desc.groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("metric", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))).alias("statistics")
     )
-    totals = stats.column_totals(df, spec, [c for c in ("errors", "drops") if c in df.columns])
-    peak = stats.peak_time(df, spec)
-    hourly = stats.hourly_profile(df, spec)
-    ph = stats.peak_hour(hourly, keys)
-    hourly_l = hourly.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("hour", "mean", "std", "max"))).alias("hourly"))
-    daily_l = stats.weekday_profile(df, spec).groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("day_of_week", "day_name", "mean", "std", "max"))).alias("daily")
-    )
-    parts = [desc, totals, peak, ph, hourly_l, daily_l]
+    out = _joined(_joined(_profiles(df, spec, totals), desc, keys), _shown_rows(df, spec, 10, anomaly_samples), keys)
+    peak = F.get("peaks", F.lit(0))
+    means = F.filter("hourly", lambda x: x["mean"].isNotNull())
+    busiest = F.get(F.array_sort(F.transform(means, lambda x: F.struct((-x["mean"]).alias("below"), x["hour"].alias("hour")))), F.lit(0))
+    sections = {
+        "rows": F.col("all.rows"),
+        "statistics": F.col("statistics"),
+        **{f"total_{c}": F.col(f"all.total_{c}") for c in totals},
+        "peak_value": peak["value"],
+        "peak_time": peak["timestamp"],
+        "peak_mb_per_sec": peak["value"] / F.lit(float(BYTES_PER_MB)),
+        "peak_hour": busiest["hour"],
+        "peak_mean": -busiest["below"],
+        "hourly": F.col("hourly"),
+        "daily": F.col("daily"),
+    }
     if "is_anomaly" in df.columns:
-        flag = F.col("is_anomaly")
-        an = df.groupBy(*keys).agg(
-            F.count_if(flag).cast("long").alias("anomaly_count"),
-            (F.try_divide(F.count_if(flag).cast("double"), F.count(F.lit(1)).cast("double")) * 100.0).alias("anomaly_percent"),
-            F.avg(F.when(flag, F.col(v))).alias("anomaly_mean"),
-            F.max(F.when(flag, F.col(v))).alias("anomaly_max"),
-        )
-        parts.append(an)
+        sections |= {
+            "anomaly_count": F.col("all.anomalies"),
+            "anomaly_percent": F.col("all.anomalies").cast("double") / F.col("all.rows") * 100.0,
+            "anomaly_mean": F.col("all.anomaly_mean"),
+            "anomaly_max": F.col("all.anomaly_max"),
+        }
         if "z_score" in df.columns:
-            first = stats.first_k_flagged(df, spec, "is_anomaly", anomaly_samples)
-            parts.append(
-                first.groupBy(*keys).agg(
-                    F.array_sort(F.collect_list(F.struct("rank", spec.time_col, v, "z_score"))).alias("_s")
-                ).select(
-                    *keys,
-                    F.transform(
-                        "_s",
-                        lambda x: F.struct(
-                            x[spec.time_col].alias("timestamp"), x[v].alias("value"), x["z_score"].alias("z_score")
-                        ),
-                    ).alias("anomaly_samples"),
-                )
-            )
-    names = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), F.min(spec.time_col).alias("_start"), F.max(spec.time_col).alias("_end"))
-    top = stats.top_peaks(df, spec, 10).select(*keys, F.struct("rank", F.col(spec.time_col).alias("time"), F.col(v).alias("value")).alias("_p"))
-    parts.append(top.groupBy(*keys).agg(F.array_sort(F.collect_list("_p")).alias("_peaks")))
-    out = _join_all(names, parts, keys)
+            sections["anomaly_samples"] = F.col("samples")
+    hidden = {"_start": F.col("all.start"), "_end": F.col("all.end"), "_peaks": F.col("peaks")}
+    out = out.select(*keys, *[c.alias(name) for name, c in (sections | hidden).items()])
     lines = [
         F.concat(F.lit("== "), F.concat_ws("/", *[F.col(k).cast("string") for k in keys]), F.lit(" ==")),
         F.concat(F.lit("rows: "), F.col("rows").cast("string")),
@@ -200,7 +246,7 @@ def traffic_report(df: DataFrame, spec: SeriesSpec, columns=RATE_COLUMNS, anomal
                  F.coalesce(F.col("peak_time").cast("string"), F.lit("n/a"))),
         F.concat(F.lit("busiest hour: "), F.coalesce(F.col("peak_hour").cast("string"), F.lit("n/a")), F.lit(" (mean "), _fmt(F.col("peak_mean")), F.lit(")")),
         F.lit("largest values:"),
-        _lines("_peaks", lambda x: [F.coalesce(x["time"].cast("string"), F.lit("n/a")), _fmt(x["value"])]),
+        _lines("_peaks", lambda x: [F.coalesce(x["timestamp"].cast("string"), F.lit("n/a")), _fmt(x["value"])]),
         F.lit("by hour:"),
         _lines("hourly", lambda x: [F.lpad(x["hour"].cast("string"), 2, "0"), *_named(x, mean="mean", std="std", max="max")]),
         F.lit("by weekday:"),

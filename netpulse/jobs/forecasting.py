@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netpulse.models.lstm import LstmConfig
 from netpulse.operators import evaluation, modeling, series
+from netpulse.operators.blocked import with_halo
 from netpulse.operators.sequences import split_label
 from netpulse.plans.preprocess import choose_blocks, preprocess_default
 from netpulse.session import run_dir
@@ -161,8 +162,11 @@ def training_samples(spark: SparkSession, data_dir: str, L: int = modeling.DEFAU
     """
     run = prepared_run(spark, data_dir)
     prepared = spark.read.parquet(run.prepared)
-    out = prepared.withColumn("xs", F.collect_list("x").over(SPEC.window().orderBy("i").rowsBetween(-L, -1)))
-    out = out.filter(F.col("i") >= L)
+    plan, part = choose_blocks(prepared, SPEC), list(SPEC.keys)
+    if plan is not None:  # a long dataset is cut into row groups that overlap by a window
+        prepared, part = with_halo(prepared, SPEC, plan, L, "i"), [*part, "_g"]
+    out = prepared.withColumn("xs", F.collect_list("x").over(Window.partitionBy(*part).orderBy("i").rowsBetween(-L, -1)))
+    out = out.filter((F.col("i") >= L) & (F.lit(True) if plan is None else ~F.col("_halo")))
     return out.select(
         "dataset",
         F.col("i").alias("r"),

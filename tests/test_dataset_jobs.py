@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from netpulse.jobs import forecasting, rates
+from netpulse.operators.blocked import BlockPlan
 from netpulse.sources.tables import RATE_SAMPLE_SCHEMA
 
 START = datetime(2024, 3, 4)
@@ -38,6 +39,13 @@ def test_training_takes_settings_and_datasets(spark, folder):
     assert got["a"].n_train + got["a"].n_val == 288 - 16  # 360 rows are left after the longest lag
 
 
+def test_samples_of_long_datasets_are_cut_in_groups(spark, folder, monkeypatch):
+    plain = {(r.dataset, r.r): r for r in forecasting.training_samples(spark, folder, L=16).collect()}
+    monkeypatch.setattr(forecasting, "choose_blocks", lambda *_: BlockPlan(group_rows=50))
+    cut = forecasting.training_samples(spark, folder, L=16).collect()
+    assert len(cut) == len(plain) > 0 and all(plain[r.dataset, r.r] == r for r in cut)
+
+
 def test_stored_metrics_are_those_of_the_scores(spark, folder):
     scored = forecasting.lstm_score(spark, folder, **SETTINGS).toPandas()
     assert set(scored["dataset"]) == {"a"} and len(scored) == 72

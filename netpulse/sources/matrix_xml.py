@@ -4,15 +4,16 @@ A matrix file holds ``<src id=..>`` elements containing ``<dst id=..>kbps</dst>`
 cells. Files arrive as rows of (path, network, name, content); each row is
 parsed on its own, so one broken file yields no cells and never fails the
 job. Spark's ``xpath`` functions abort the whole job on a malformed
-document, which is why the cell extraction is a small Arrow-batched Python
-function; number parsing, exploding and summing stay in Spark.
+document, which is why the cell extraction is a small Python function over
+Arrow batches; number parsing, exploding and summing stay in Spark.
 """
 
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,29 +53,53 @@ def filename_timestamp(files: DataFrame) -> DataFrame:
     return files.select("file_path", "file_name", ts.isNotNull().alias("matches"), ts.alias("timestamp"))
 
 
-def _cells_of(text: str | None) -> list[dict]:
+#: Cells that a worker holds before it hands them on.
+CELLS_AT_ONCE = 50_000
+
+
+def _cells_of(text: str | None) -> list[tuple[str | None, str | None, str]]:
     if text is None:
         return []
     try:
         root = ET.fromstring(text)
     except (ET.ParseError, ValueError):
         return []
-    out: list[dict] = []
+    out = []
     stack = [(root, None)]
     while stack:
         el, src = stack.pop()
         if el.tag == "dst":
-            out.append({"src_id": src, "dst_id": el.get("id"), "text": "".join(el.itertext())})
+            out.append((src, el.get("id"), "".join(el.itertext())))
         inner = el.get("id") if el.tag == "src" else src
         stack.extend((ch, inner) for ch in reversed(list(el)))
     return out
 
 
-@F.pandas_udf(CELL_TYPE)
-def xml_cells(content: pd.Series) -> pd.Series:
-    """Every ``dst`` element of each document in document order, at any depth,
-    with the id of its nearest enclosing ``src``, its own id and its text."""
-    return content.map(_cells_of)
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column's documents replaced by their cells, in batches of bounded size."""
+    names = ["src_id", "dst_id", "text"]
+    for batch in batches:
+        start, offsets, cells = 0, [0], []
+        for row, text in enumerate(batch.columns[-1], 1):
+            cells += _cells_of(text.as_py())
+            offsets.append(len(cells))
+            if len(cells) >= CELLS_AT_ONCE or row == len(batch):
+                columns = list(zip(*cells, strict=True)) or [(), (), ()]
+                found = pa.StructArray.from_arrays([pa.array(c, pa.string()) for c in columns], names)
+                done = batch.slice(start, row - start).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*done, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)], [*batch.schema.names[:-1], "cells"])
+                start, offsets, cells = row, [0], []
+
+
+def with_cells(files: DataFrame, *keep: str | Column) -> DataFrame:
+    """``keep`` columns and, as ``cells``, every ``dst`` element of each document.
+
+    The cells come in document order, from any depth, with the id of their
+    nearest enclosing ``src``, their own id and their text. A worker holds the
+    cells of a few documents at a time, however many there are.
+    """
+    files = spread_for_parsing(files).select(*keep, "content")
+    return files.mapInArrow(_parse, T.StructType([*files.schema.fields[:-1], T.StructField("cells", CELL_TYPE)]))
 
 
 def cell_value(text: Column) -> Column:
@@ -102,10 +127,8 @@ def spread_for_parsing(files: DataFrame) -> DataFrame:
 
 def matrix_cells(files: DataFrame) -> DataFrame:
     """One row per ``dst`` element of every file: src_id, dst_id, kbps, file time."""
-    files = spread_for_parsing(files)
-    cells = files.select(
-        "network", "file_name", name_timestamp("file_name").alias("timestamp"), F.explode(xml_cells("content")).alias("c")
-    )
+    parsed = with_cells(files, "network", "file_name", name_timestamp("file_name").alias("timestamp"))
+    cells = parsed.select("network", "file_name", "timestamp", F.explode("cells").alias("c"))
     return cells.select(
         "network",
         "file_name",
@@ -123,9 +146,8 @@ def with_totals(files: DataFrame, *keep: str) -> DataFrame:
     The per-file sum runs over the cell array inside the row, so no shuffle is
     needed.
     """
-    files = spread_for_parsing(files)
-    kbps = F.transform(xml_cells("content"), lambda c: cell_value(c["text"]))
-    good = files.select(*keep, F.filter(kbps, lambda x: x.isNotNull()).alias("_g"))
+    kbps = F.transform("cells", lambda c: cell_value(c["text"]))
+    good = with_cells(files, *keep).select(*keep, F.filter(kbps, lambda x: x.isNotNull()).alias("_g"))
     out = good.select(
         *keep,
         F.size("_g").cast("long").alias("cells"),

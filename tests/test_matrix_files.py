@@ -9,9 +9,11 @@ from xml.parsers.expat import ExpatError
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 
 from netpulse.jobs import matrices
 from netpulse.operators.demands import demand_statistics
+from netpulse.sources import matrix_xml
 
 NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
@@ -126,3 +128,14 @@ def test_demands_between_unnamed_nodes_and_without_traffic(spark):
     cells = spark.createDataFrame(rows, "network string, file_name string, src_id string, dst_id string, kbps double")
     found = sorted(map(tuple, demand_statistics(cells).collect()), key=str)
     assert found == [("a", "x", None, 1, 2.0, 2.0, 2.0, 0.2), ("a", None, "x", 2, 4.0, 4.9, 5.0, 0.8), ("b", "x", "y", 1, 0.0, 0.0, 0.0, None)]
+
+
+def test_many_documents_are_handed_on_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(matrix_xml, "CELLS_AT_ONCE", 5)
+    documents = ["<m><src id='a'><dst id='b'>1</dst><dst>2</dst></src></m>", None, "<broken", "<m/>"] * 6
+    batch = pa.RecordBatch.from_arrays([pa.array(range(24)), pa.array(documents)], ["n", "content"])
+    found = list(matrix_xml._parse(iter([batch, batch.slice(0, 0)])))
+    assert max(len(part["cells"].flatten()) for part in found) < 5 + 2
+    rows = pa.Table.from_batches(found).to_pylist()
+    cells = [{"src_id": "a", "dst_id": "b", "text": "1"}, {"src_id": "a", "dst_id": None, "text": "2"}]
+    assert rows == [{"n": n, "cells": cells if n % 4 == 0 else []} for n in range(24)]

@@ -58,6 +58,27 @@ def test_ranking_orders_pairs_and_keeps_all_without_both_labels():
     assert (quality.fit_ranking(x, np.ones(400, bool)).score(x) >= quality.KEEP_FROM).all()
 
 
+def test_ranking_learns_from_every_pair():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(300, 3))
+    good = x @ [1.0, -0.5, 0.2] + rng.normal(size=300) > 0.5
+    ranking = quality.fit_ranking(x, good)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    apart = (z[good][:, None] - z[~good]).reshape(-1, 3)
+    slope = apart.T @ (1 / (1 + np.exp(apart @ ranking.weights))) / len(apart) - 1e-3 * ranking.weights
+    assert np.abs(slope).max() < 2e-4  # at the optimum over all pairs, as near as the score's levels tell
+    assert (ranking.raw(x) < ranking.cutoff).sum() == (~good).sum()
+
+
+def test_ranking_reads_every_labelled_document(spark):
+    # made-up texts; one bad document among many good ones has to count
+    docs = documents(spark, [(i, "some plain words of text " * (1 + i % 9) if i != 77 else "#### $$$$ %%%%", "en", "s") for i in range(200)])
+    x = np.array([quality.features(r["text"]) for r in docs.collect()])
+    ranking = quality.learn_ranking(docs, docs.selectExpr("doc_id", "int(doc_id != 77) AS quality"))
+    whole = quality.fit_ranking(x, np.arange(200) != 77)
+    assert np.allclose(ranking.mean, x.mean(axis=0)) and np.allclose(ranking.weights, whole.weights, atol=1e-4)
+
+
 def test_quality_filter_keeps_columns_and_odd_rows(spark):
     docs = documents(spark, ODD)
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")

@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every tokenised piece in a sequence of 4096 tokens."""
+    """The token ids of every piece and its place in a sequence of 4096 tokens."""
     return packing.pack_documents(docs)
 
 

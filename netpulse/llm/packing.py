@@ -137,9 +137,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                     for k, at in enumerate(range(0, len(ids), capacity)):
                         part = ids[at : at + capacity]
                         out.append((doc, k, at, len(part), zlib.crc32(part.astype("<u4").tobytes()), part))
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][: 5 + keep_ids]
-                columns = list(zip(*out, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=False)], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids])
+                *columns, parts = zip(*out, strict=True)
+                arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()], strict=True)]
+                if keep_ids:
+                    ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+                    arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids])
                 start = end
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
@@ -223,11 +226,11 @@ def default_tokenizer() -> str:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise and pack ``docs``: :func:`token_pieces` with the place of each piece."""
-    pieces = stored(token_pieces(docs, tokenizer_path or default_tokenizer(), capacity), "token-pieces")
+    """Tokenise and pack ``docs``: :func:`token_pieces` with token ids and the place of each piece."""
+    pieces = stored(token_pieces(docs, tokenizer_path or default_tokenizer(), capacity, keep_ids=True), "token-pieces")
     return pack_pieces(pieces, capacity)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_table(spark, data_dir, "documents")).drop("ids")

@@ -117,6 +117,7 @@ def test_packing_is_whole_and_tight(spark):
     ids = [np.array([*plain.encode(t or "", add_special_tokens=False).ids, 1], dtype="<u4") for t in texts]
     expected = sorted((i, s, len(x[s : s + 128]), zlib.crc32(x[s : s + 128].tobytes())) for i, x in enumerate(ids) for s in range(0, len(x), 128))
     assert sorted(zip(found.doc_id.fillna(0).astype(int), found.start, found.length, found.ids_crc32, strict=True)) == expected
+    assert [zlib.crc32(np.array(x, dtype="<u4").tobytes()) for x in found.ids] == found.ids_crc32.tolist()
     for _, sequence in found.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum().tolist()[:-1]]
         assert sequence.length.sum() <= 128

@@ -88,10 +88,11 @@ def binned_increases(df: DataFrame, spec: SeriesSpec, counters: Sequence[str], s
         share = (F.col(c) - F.col(f"_{c}.value")).cast("double") * inside / (F.col("at") - F.col(f"_{c}.at"))
         sums += [F.sum(share).alias(c), F.coalesce(F.sum(inside), F.lit(0)).alias(f"{c}_us")]
     # A row's own bin shows its state; the bins since the row before it show that one's.
-    shown = F.when(F.col("bin") == own, F.struct("at", "state")).when(F.col("bin") >= bin_of(F.col("_state.at")), F.struct(F.col("_state.at").alias("at"), F.col("_state.value").alias("state")))
-    latest = [F.max_by(shown["state"], shown["at"]).alias("state")] if states else []
-    out = parts.groupBy(*keys, "bin").agg(*sums, *latest)
-    return out.select(*keys, "bin", *[n for c in counters for n in (c, f"{c}_us")], *[F.col(f"state.{s}").alias(s) for s in states])
+    # Plain columns, not structs, so that the bins are gathered by hashing and the parts need no sort.
+    is_own, before = F.col("bin") == own, F.col("bin") >= bin_of(F.col("_state.at"))
+    shown_at = F.when(is_own, F.col("at")).when(before, F.col("_state.at"))
+    latest = [F.max_by(F.when(is_own, F.col(f"state.{s}")).when(before, F.col(f"_state.value.{s}")), shown_at).alias(s) for s in states]
+    return parts.groupBy(*keys, "bin").agg(*sums, *latest).select(*keys, "bin", *[n for c in counters for n in (c, f"{c}_us")], *states)
 
 
 def volume_report(df: DataFrame, spec: SeriesSpec = COUNTER_SPEC) -> DataFrame:

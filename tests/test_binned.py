@@ -69,3 +69,12 @@ def test_incidents_join_rows_that_follow_closely(spark):
         ("h", 1800): (1800, 2, ["c"], 4.5, 45.0),
         ("g", 700): (700, 1, ["a"], 3.5, 35.0),
     }
+
+
+def test_bins_are_gathered_without_sorting_the_parts(spark):
+    columns = ["bytes_sent", "bytes_recv", "packets_sent", "packets_recv", "errin", "errout", "dropin", "dropout"]
+    row = "1L AS poll_id, 'a' AS host, 'e' AS interface, TIMESTAMP_NTZ'2024-01-01 00:00:00' AS timestamp, "
+    snapshots = spark.sql("SELECT " + row + ", ".join(f"id AS {c}" for c in columns) + " FROM range(3)")
+    plan = regular_rates(snapshots)._jdf.queryExecution().sparkPlan().toString()
+    above, below = plan.split("Generate explode", 1)
+    assert "HashAggregate" in above and "SortAggregate" not in above and "Window" in below

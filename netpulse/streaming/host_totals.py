@@ -1,6 +1,6 @@
 """Whole-host counter totals, kept up to date as snapshots arrive.
 
-The state of a host's hour holds each interface's latest snapshot of every grid
+The state of a host's day holds each interface's latest snapshot of every grid
 time. New snapshots are merged into it, and the grid times they change are
 written again with a higher version; readers take the last version. Which
 snapshot is the latest depends on its own time alone, so neither the order of
@@ -38,7 +38,7 @@ def _stored(latest: pd.DataFrame) -> bytes:
 
 
 def _merge_snapshots(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a batch into one host's hour and give the totals of the grid times in it."""
+    """Merge a batch into one host's day and give the totals of the grid times in it."""
     identity, order = ["grid_time", "interface"], ["grid_time", "interface", "taken", "poll_id"]
     version, latest = 0, None
     if state.exists:
@@ -46,7 +46,7 @@ def _merge_snapshots(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         latest = pa.ipc.open_stream(bytes(stored)).read_all().to_pandas()
     touched: set = set()
     for new in batches:  # one at a time, so only the latest snapshots are held
-        new = new.drop(columns=["host", "hour"])
+        new = new.drop(columns=["host", "day"])
         touched |= set(new["grid_time"])
         latest = (new if latest is None else pd.concat([latest, new])).sort_values(order).drop_duplicates(identity, keep="last")
     state.update((version + 1, _stored(latest)))
@@ -74,14 +74,14 @@ def stream_host_totals(snapshots: DataFrame, step_seconds: int = 300) -> DataFra
     grid = grid_ceiling("timestamp", step_seconds)
     placed = snapshots.select(
         "host",
-        F.floor(micros_since_epoch(grid) / F.lit(3_600_000_000)).cast("long").alias("hour"),
+        F.unix_date(grid.cast("date")).alias("day"),  # merging takes milliseconds a state, however few its rows
         grid.alias("grid_time"),
         "interface",
         micros_since_epoch("timestamp").alias("taken"),
         "poll_id",
         *[F.coalesce(c, F.lit(MISSING)).alias(c) for c in COUNTER_COLUMNS],
     )
-    return placed.groupBy("host", "hour").applyInPandasWithState(_merge_snapshots, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return placed.groupBy("host", "day").applyInPandasWithState(_merge_snapshots, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def latest_totals(changes: DataFrame) -> DataFrame:

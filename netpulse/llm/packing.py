@@ -33,7 +33,7 @@ END_OF_TEXT = 1
 RANK_PARTS = 128
 #: Encoded pieces of text a worker remembers, and text it encodes at a time.
 CACHED_PIECES = 800_000
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_500_000
 
 
 class PieceEncoder:
@@ -43,7 +43,8 @@ class PieceEncoder:
     none, so a word has the same piece before a comma and alone. Right for
     tokenizers that drop white space and case and never join letters with
     other characters behind them. A text that holds one of the tokenizer's
-    control strings is encoded whole.
+    control strings is encoded whole. Known pieces are an Arrow column, which
+    takes a tenth of the memory of a dictionary of strings.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,27 +53,31 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.controls = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
-        self.known: dict[str, int] = {}  # a piece's place in starts, sizes and uses
+        self.pieces = pa.array([], pa.large_string())  # in the order of starts, sizes and uses
         self.flat = np.empty(0, dtype=np.uint32)
         self.starts = self.sizes = self.uses = np.empty(0, dtype=np.int64)
 
+    @property
+    def known(self) -> list[str]:
+        """The pieces whose ids are remembered."""
+        return self.pieces.to_pylist()
+
     def _forget_rare(self) -> None:
         """Drop the pieces that came up in one slice of text only."""
         kept = np.flatnonzero(self.uses > 1)
-        pieces = np.array(list(self.known), dtype=object)[kept]
+        self.pieces = self.pieces.take(pa.array(kept))
         self.flat = self.flat[gathered(self.starts[kept], self.sizes[kept])]
         self.sizes, self.uses = self.sizes[kept], np.ones(len(kept), dtype=np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.known = dict(zip(pieces.tolist(), range(len(kept)), strict=True))
 
-    def _learn(self, pieces: list[str]) -> None:
+    def _learn(self, pieces: pa.Array) -> None:
         """Encode ``pieces``, none of them known, and put their ids behind the others."""
         ids, sizes = [self.flat], [self.sizes]
         for start in range(0, len(pieces), 10_000):
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[start : start + 10_000], add_special_tokens=False)]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(pieces[start : start + 10_000].to_pylist(), add_special_tokens=False)]
             ids.append(np.fromiter(chain.from_iterable(found), dtype=np.uint32))
             sizes.append(np.fromiter(map(len, found), dtype=np.int64, count=len(found)))
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.pieces = pa.concat_arrays([self.pieces, pieces])
         self.flat, self.sizes = np.concatenate(ids), np.concatenate(sizes)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.uses = np.append(self.uses, np.zeros(len(pieces), dtype=np.int64))
@@ -83,12 +88,16 @@ class PieceEncoder:
         column = pc.replace_substring(pc.ascii_lower(column), "\n", " ")
         pieces = pc.split_pattern(pc.replace_substring_regex(column, r"([^\P{L}İ])([!-@\[-`{-~])", r"\1 \2"), " ")
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > CACHED_PIECES:
+        if len(self.pieces) > CACHED_PIECES:
             self._forget_rare()
-        if new := [x for x in distinct if x not in self.known]:
-            self._learn(new)
-        places = np.fromiter(map(self.known.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        found = pc.fill_null(pc.index_in(self.pieces, coded.dictionary), -1).to_numpy()  # hashes the shorter column
+        seen = np.flatnonzero(found >= 0)
+        places = np.full(len(coded.dictionary), -1)
+        places[found[seen]] = seen
+        new = places < 0
+        if new.any():
+            places[new] = np.arange(len(self.pieces), len(self.pieces) + new.sum())
+            self._learn(coded.dictionary.filter(pa.array(new)))
         self.uses[places] += 1
         at = places[coded.indices.to_numpy()]
         found = self.flat[gathered(self.starts[at], self.sizes[at])]
@@ -144,6 +153,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                     arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts).astype(np.int32))))
                 yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids])
                 start = end
+                pa.default_memory_pool().release_unused()  # else a worker keeps what a slice took
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     return map_arrow(docs.select("doc_id", "text"), cut, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -135,3 +136,16 @@ def test_encoder_forgets_only_rare_pieces(monkeypatch):
         texts = ["".join(rng.choices("aB'sStTreLl dm.,!<|=é漢İſß9½\n\t-_Σ\u0301\u0338", k=25)) + " often seen" for _ in range(30)]
         assert [x.tolist() for x in encoder.encode(texts)] == [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
     assert "often" in encoder.known and len(encoder.known) < 1000
+
+
+def test_encoder_remembers_many_pieces_in_little_memory():
+    encoder = packing.PieceEncoder(packing.default_tokenizer())
+    letters = str.maketrans("0123456789", "abcdefghij")
+    tracemalloc.start()
+    try:
+        for start in range(0, 100_000, 20_000):
+            encoder.encode([" ".join(str(k).translate(letters) for k in range(start, start + 20_000))])
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert len(encoder.known) >= 100_000 and held < 10_000_000

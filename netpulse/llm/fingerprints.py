@@ -46,25 +46,45 @@ def _candidate(weight: str, j: int) -> Column:
     return F.shiftleft(((value + 128.0) * float(1 << 38)).cast("long"), 16).bitwiseOR(sign)
 
 
-def fingerprint_texts(df: DataFrame, keys: list[str], texts: list[str], samples: int = SAMPLES) -> DataFrame:
+def word_counts(df: DataFrame, keys: list[str], texts: int) -> DataFrame:
+    """``keys``, ``term`` (a word's hash) and ``n_0``, ``n_1`` ...: how often a row has it in ``text_0``, ``text_1`` ...
+
+    Each row is counted by itself, in sorted arrays: grouping all words would
+    hold those of every text of a task at once.
+    """
+    each = range(texts)
+    hashes = [F.coalesce(F.transform(F.array_remove(words(F.col(f"text_{k}")), ""), lambda w: F.xxhash64(w)), F.array().cast("array<long>")) for k in each]
+    hashed = df.select(*keys, *[x.alias(f"hashes_{k}") for k, x in enumerate(hashes)])
+    distinct = hashed.withColumn("terms", F.sort_array(F.array_distinct(F.concat(*[f"hashes_{k}" for k in each]))))
+    # With each term added once, every text has one run of equal hashes for each term, in the same order.
+    runs = distinct.select(*keys, "terms", *[F.sort_array(F.concat(f"hashes_{k}", "terms")).alias(f"runs_{k}") for k in each])
+
+    def ends(run: Column) -> Column:
+        return F.filter(F.sequence(F.lit(1), F.size(run)), lambda i: ~F.get(run, i).eqNullSafe(F.get(run, i - 1)))
+
+    ended = runs.select(*keys, "terms", *[ends(F.col(f"runs_{k}")).alias(f"ends_{k}") for k in each])
+    # The outer form: for the plain one, Spark adds a filter that works out the terms a second time.
+    placed = ended.select(*keys, *[f"ends_{k}" for k in each], F.posexplode_outer("terms").alias("place", "term")).where("term is not null")
+    place = F.col("place")
+    counts = [F.get(f"ends_{k}", place) - F.coalesce(F.get(f"ends_{k}", place - 1), F.lit(0)) - 1 for k in each]
+    return placed.select(*keys, "term", *[n.alias(f"n_{k}") for k, n in enumerate(counts)])
+
+
+def fingerprint_texts(df: DataFrame, keys: list[str], texts: list[str], samples: int = SAMPLES, unique_keys: bool = False) -> DataFrame:
     """``keys`` and, for each column of ``texts``, its fingerprint as an array of numbers.
 
     Rows with equal keys count as one text. A null text and one without words
     have the fingerprint null. If ``df`` is already partitioned by some of the
-    keys, nothing is shuffled again.
+    keys, nothing is shuffled again. ``unique_keys`` says that no two rows have
+    equal keys; their words then need not be gathered, which saves most memory.
     """
-    lists = [F.coalesce(words(F.col(t)), F.array().cast("array<string>")) for t in texts]
     names, keys = keys, [f"_key_{k}" for k in range(len(keys))]
     renamed = [F.col(name).alias(key) for name, key in zip(names, keys, strict=True)]
-    sized = df.select(*renamed, F.concat(*lists).alias("all_words"), *[F.size(x).alias(f"size_{k}") for k, x in enumerate(lists)])
-    flat = sized.select(*keys, *[f"size_{k}" for k in range(len(texts))], F.posexplode("all_words").alias("word_at", "word")).where("word != ''")
-    counts, start = [], F.lit(0)
-    for k in range(len(texts)):
-        end = start + F.col(f"size_{k}")
-        counts.append(F.sum(F.when((F.col("word_at") >= start) & (F.col("word_at") < end), 1).otherwise(0)).alias(f"n_{k}"))
-        start = end
-    terms = flat.groupBy(*keys, F.xxhash64("word").alias("term")).agg(*counts)
-    weighted = terms.select(*keys, "term", *[F.when(F.col(f"n_{k}") > 0, F.ln(F.col(f"n_{k}"))).alias(f"weight_{k}") for k in range(len(texts))])
+    counts = [f"n_{k}" for k in range(len(texts))]
+    terms = word_counts(df.select(*renamed, *[F.col(t).alias(f"text_{k}") for k, t in enumerate(texts)]), keys, len(texts))
+    if not unique_keys:
+        terms = terms.groupBy(*keys, "term").agg(*[F.sum(n).alias(n) for n in counts])
+    weighted = terms.select(*keys, "term", *[F.when(F.col(n) > 0, F.ln(n)).alias(f"weight_{k}") for k, n in enumerate(counts)])
     rounds = weighted.withColumn("round", F.explode(F.lit(list(range(0, samples, DRAWN_AT_ONCE)))))
     each = range(DRAWN_AT_ONCE)
     drawn = rounds.select("*", *[F.xxhash64("round", F.lit(j), "term").alias(f"for_r_{j}") for j in each])

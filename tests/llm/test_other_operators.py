@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 import tracemalloc
 import zlib
 from collections import Counter
@@ -82,6 +83,25 @@ def test_fingerprints_of_long_texts_with_rare_words(spark):
     assert np.abs(np.subtract(found, expected)).max() < 0.08, (found, expected)
 
 
+def test_fingerprints_of_unique_keys_do_not_gather_words(spark):
+    texts = [("a b a  C\tc", "b"), ("a " * 300 + "b", None), (None, "x y x"), ("", " \n"), (None, None), ("\u03a3 \u00e9", "\u03c3 \u00c9")]
+    df = spark.createDataFrame([(i or None, *t) for i, t in enumerate(texts)], "id long, text string, other string")
+    columns = ["id"], ["text", "other"]
+    alone = fingerprints.fingerprint_texts(df, *columns, unique_keys=True)
+    assert sorted(alone.collect(), key=str) == sorted(fingerprints.fingerprint_texts(df, *columns).collect(), key=str)
+    assert {r["id"] for r in alone.collect()} == {None, 1, 2, 5}  # those with a word
+    grouped = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", alone._jdf.queryExecution().sparkPlan().toString())
+    assert grouped and not any("term" in keys for keys in grouped)
+
+
+def test_fingerprints_count_rows_with_equal_keys_as_one_text(spark):
+    schema = "id long, text string"
+    parts = spark.createDataFrame([(1, "a b a"), (1, "b c"), (1, None), (None, "x"), (None, "x y")], schema)
+    whole = spark.createDataFrame([(1, "a b a b c"), (None, "x x y")], schema)
+    found, expected = (sorted(fingerprints.fingerprint_texts(df, ["id"], ["text"]).collect(), key=str) for df in (parts, whole))
+    assert found == expected
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 16))

op11_hard_negatives: measure a block's longest row once

Symptom: mining hard negatives over 0.02 GB took 1505 CPU seconds per GB in its tasks, 1125 of them in Python.
Evidence: a profile of the search showed that each anchor worked out the longest row of both blocks anew, from all their values, only to tell whether scores are exact as doubles.
Fix: a block works out the length of its longest row when it is made, and keeps it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 233 -> 203 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6481 -> 3346 s, shuffle 3.52 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 213 -> 128 s, peak JVM execution memory of a task 346 -> 346 MB; with hot keys, at 0.6 GB of input CPU 203 -> 187 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -53,6 +53,8 @@ class Block:
         self.ids, self.labels, self.whole = ids, labels, x
         self.x = x.astype(np.float64)
         self.levels = [summaries(self.x, segments) for segments in LEVELS]
+        #: The length of the longest row.
+        self.reach = float(np.sqrt((self.x * self.x).sum(axis=1).max()))
 
     def scores(self, rows: np.ndarray, anchor: "Block", at: int) -> np.ndarray:
         """Exact inner products of the anchor with some rows."""
@@ -61,10 +63,6 @@ class Block:
         exact = [sum(a * b for a, b in zip(row, anchor.whole[at].tolist(), strict=True)) for row in self.whole[rows].tolist()]
         return np.array(exact, dtype=np.int64)  # raises if a score is beyond 64 bits
 
-    @property
-    def reach(self) -> float:
-        return float(np.sqrt((self.x * self.x).sum(axis=1).max()))
-
 
 def best_in_windows(rows: Block, allowed: np.ndarray, anchor: Block, at: int, windows: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each window, the ``k`` best of the ``allowed`` rows with a score inside it, as places and scores.

@@ -44,6 +44,13 @@ def test_hard_negatives_equal_brute_force(spark, monkeypatch, scale):
     assert set(map(tuple, found)) == expected
 
 
+def test_a_block_measures_its_longest_row_once():
+    x = np.array([[3, 4], [0, 0], [-6, 8]])
+    block = hard_negatives.Block(np.arange(3), np.zeros(3), x)
+    assert vars(block)["reach"] == 10.0  # kept, not worked out for every anchor
+    assert block.scores(np.array([0, 2]), block, 2).tolist() == [14, 100]
+
+
 def test_hard_negatives_of_empty_tables(spark):
     none = spark.createDataFrame([], VECTORS)
     assert mine_hard_negatives(none, none).count() == 0
